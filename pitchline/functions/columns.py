@@ -125,12 +125,12 @@ def player_code_from_url(url: Column | str) -> Column:
 
 def decimal_comma(x: Column | str) -> Column:
     """Grade text with a decimal comma (6,5) to a double; NULL if not a number."""
-    return F.expr(f"try_cast(replace({_sql(x)}, ',', '.') AS DOUBLE)")
+    return F.regexp_replace(col(x), ",", ".").try_cast("double")
 
 
 def minutes_played(x: Column | str) -> Column:
     """94'12 -> 95: minutes before the apostrophe plus one; NULL if empty or above 120."""
-    minutes = F.expr(f"try_cast(substring_index({_sql(x)}, '''', 1) AS INT)") + 1
+    minutes = F.trim(F.substring_index(col(x), "'", 1)).try_cast("int") + 1
     return F.when(minutes <= 120, minutes)
 
 
@@ -139,13 +139,6 @@ def is_whole_non_negative(x: Column | str) -> Column:
     return (c >= 0) & (c == F.floor(c))
 
 
-def _sql(x: Column | str) -> str:
-    """SQL text of a column reference, for the few rules written with ``F.expr``."""
-    if isinstance(x, str):
-        return f"`{x}`"
-    raise TypeError("pass a column name")
-
-
 def round_mean_hundredths(sum_hundredths: Column, n: Column) -> Column:
     """Mean of values given as a sum of whole hundredths, rounded half away from zero to 0.01.
 

@@ -15,10 +15,17 @@ small set of players the exact passes left (``cogroup`` + ``applyInPandas``).
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The fuzzy pass runs in Python workers; ship this module with the task so executors do not
+# need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FUZZY_THRESHOLD = 80
 LINK_SCHEMA = "team_id string, code_fpi bigint, code_fm bigint"
 FUZZY_SCHEMA = "team_id string, code_fpi bigint, code_fm bigint, score int"
