@@ -46,7 +46,8 @@ def fpi_side(snapshots: DataFrame, season: DataFrame) -> DataFrame:
 def fm_side(rosters: DataFrame, season: DataFrame) -> DataFrame:
     """FM players of the season's newest roster load; ``rosters`` holds rows with a team."""
     rows = season_rows(rosters, season)
-    return rows.select("team_id", "code_fm", F.lower("name").alias("lname"), "role", "name", "value")
+    return rows.select("team_id", "code_fm", F.lower("name").alias("lname"), "role", "name", "value", "load_ts",
+                       "season_id")
 
 
 def _pair_in_code_order(fpi: DataFrame, fm: DataFrame, group: list[str]) -> DataFrame:
@@ -174,6 +175,13 @@ def merge_links(stored: DataFrame, current: DataFrame, season: DataFrame) -> Dat
     return others.unionByName(current.select(*stored.columns))
 
 
-def unmatched_players(fm_all: DataFrame, links: DataFrame) -> DataFrame:
-    """FM players of the snapshot that no pass linked, team-less rows included."""
-    return fm_all.join(links.select("code_fm"), "code_fm", "left_anti").select("code_fm", "name", "team_id", "role")
+def unmatched_players(fm_valid: DataFrame, fm: DataFrame, links: DataFrame) -> DataFrame:
+    """FM players of the linked snapshot that no pass linked, and that snapshot's team-less rows.
+
+    ``fm_valid`` holds every valid roster row (team may be missing); ``fm`` the linkage input.
+    """
+    snapshot = fm.select("load_ts", "season_id").distinct()
+    team_less = fm_valid.filter(F.col("team_id").isNull()).join(snapshot, ["load_ts", "season_id"], "left_semi")
+    left = fm.join(links.select("code_fm"), "code_fm", "left_anti")
+    cols = ["code_fm", "name", "team_id", "role"]
+    return left.select(*cols).unionByName(team_less.select(*cols))

@@ -13,9 +13,6 @@ STAT_COLUMNS = [
     "first_half_appearances", "first_half_fanta_grade", "second_half_appearances", "second_half_fanta_grade",
 ]
 
-# Auction sheets list roles in this order: attackers, defenders, goalkeepers, midfielders.
-ROLE_ORDER = ["A", "D", "G", "M"]
-
 # The season's first half is match days 1-19, the second 20-38.
 FIRST_HALF_LAST_DAY = 19
 
@@ -106,8 +103,7 @@ def auction_sheet(roster: DataFrame, links: DataFrame, stats: DataFrame) -> Data
     """
     linked = roster.join(preferred_links(links), "code_fm", "left")
     with_stats = linked.join(stats, F.col("code_fpi") == F.col("player_id"), "left")
-    role_rank = F.array_position(F.array(*[F.lit(r) for r in ROLE_ORDER]), F.col("role"))
-    return with_stats.orderBy("team_id", role_rank, F.desc("value")).select(
+    return with_stats.orderBy("team_id", "role", F.desc("value")).select(
         "name", "role", "team_id", "value", *STAT_COLUMNS
     )
 

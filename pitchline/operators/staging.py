@@ -104,8 +104,10 @@ def price_snapshots(price_rows: DataFrame) -> DataFrame:
 
 
 def roster_snapshots(roster_rows: DataFrame, require_team: bool = True, require_role: bool = True) -> DataFrame:
-    """Valid roster rows of the second provider (value above 0; team and role as asked)."""
-    return keep_valid(roster_rows, roster_rules(require_team, require_role)).select(*ROSTER_COLUMNS)
+    """Valid roster rows of the second provider (value above 0; team and role as asked),
+    one row per (load_ts, code_fm)."""
+    valid = keep_valid(roster_rows, roster_rules(require_team, require_role)).select(*ROSTER_COLUMNS)
+    return last_wins(valid, ROSTER_KEY, ())
 
 
 def check_batch_columns(batch: DataFrame, declared: Sequence[str]) -> None:

@@ -207,19 +207,25 @@ def dm_data_source(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(DATA_SOURCES, "data_source_id string, name string")
 
 
-def dm_player(grades: DataFrame, snapshots: DataFrame) -> DataFrame:
+def dm_player(grades: DataFrame, snapshots: DataFrame, match_days: DataFrame, seasons: DataFrame) -> DataFrame:
     """Player names: the newest price-list name if the code was ever listed, else the name on the
-    latest graded match day. Ties go to the greatest name."""
+    latest graded match day (season year, then day number). Ties go to the greatest name.
+
+    One aggregation keyed by player over both sources; the day dimension joined to the grades
+    is small and is broadcast by the optimizer from its measured size.
+    """
     from_prices = snapshots.select(
-        F.col("code_fpi").alias("player_id"), F.lit(1).alias("_source"),
-        F.date_format("load_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("_when"), "name",
+        F.col("code_fpi").alias("player_id"), F.lit(1).alias("_source"), F.col("load_ts").alias("_ts"),
+        F.lit(None).cast("int").alias("_year"), F.lit(None).cast("int").alias("_number"), "name",
     )
-    # Match-day ids (S23M05) sort as (season year, day number) within one century.
-    from_grades = grades.select(
-        F.col("code_fpi").alias("player_id"), F.lit(0).alias("_source"), F.col("match_day_id").alias("_when"), "name"
+    days = match_days.join(seasons.select("season_id", "year_start"), "season_id").select(
+        "match_day_id", F.col("year_start").alias("_year"), F.col("number").alias("_number"))
+    from_grades = grades.join(days, "match_day_id", "left").select(
+        F.col("code_fpi").alias("player_id"), F.lit(0).alias("_source"),
+        F.lit(None).cast("timestamp_ntz").alias("_ts"), "_year", "_number", "name",
     )
     both = from_prices.unionByName(from_grades)
-    best = both.groupBy("player_id").agg(F.max(F.struct("_source", "_when", "name")).alias("_b"))
+    best = both.groupBy("player_id").agg(F.max(F.struct("_source", "_ts", "_year", "_number", "name")).alias("_b"))
     return best.select("player_id", F.col("_b.name").alias("name"))
 
 

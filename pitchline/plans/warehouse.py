@@ -1,24 +1,37 @@
-"""The warehouse as lazily composed DataFrames over one folder of landed and extracted tables.
+"""The warehouse as lazily composed DataFrames over one folder of extracted tables.
 
 Each property is a logical plan, built once per ``Warehouse`` and shared by the jobs that
-need it; nothing is computed until a job's result is written or collected.
+need it; nothing is computed until a job's result is written or collected. ``refresh``
+writes the chosen tables in dependency order, each read back from storage before the next
+table uses it, so later tables start from written files instead of re-deriving staging.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import gaps, linkage, reports, staging, warehouse
+from pitchline.operators.refresh_log import refresh_rows
+from pitchline.sources.store import Store
 from pitchline.sources.tables import Tables
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    """Staged tables, dimensions, facts, links and reports of one folder of extracted tables.
+
+    Any of the staged inputs can be replaced (for example by tables an ingest job wrote)
+    by passing them as keyword arguments.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, **staged: DataFrame):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
+        for name, df in staged.items():
+            self.__dict__[name] = df
 
     # Staged tables
     @cached_property
@@ -37,6 +50,11 @@ class Warehouse:
     def snapshots(self) -> DataFrame:
         return staging.price_snapshots(self.tables.price_rows)
 
+    @cached_property
+    def rosters(self) -> DataFrame:
+        """Roster snapshots: known role, value above 0, team present."""
+        return staging.roster_snapshots(self.tables.roster_rows, require_team=True, require_role=True)
+
     @cached_property
     def weights(self) -> DataFrame:
         return self.tables.bonus_weights
@@ -72,7 +90,11 @@ class Warehouse:
 
     @cached_property
     def players(self) -> DataFrame:
-        return warehouse.dm_player(self.grades, self.snapshots)
+        return warehouse.dm_player(self.grades, self.snapshots, self.match_days, self.seasons)
+
+    @cached_property
+    def data_sources(self) -> DataFrame:
+        return warehouse.dm_data_source(self.spark)
 
     @cached_property
     def roles(self) -> DataFrame:
@@ -84,14 +106,18 @@ class Warehouse:
     def season(self) -> DataFrame:
         return gaps.current_season(self.seasons)
 
+    @cached_property
+    def fm_valid(self) -> DataFrame:
+        """Roster rows the linkage reads: value above 0, any role, team may be missing."""
+        return staging.roster_snapshots(self.tables.roster_rows, require_team=False, require_role=False)
+
     @cached_property
     def fpi(self) -> DataFrame:
         return linkage.fpi_side(self.snapshots, self.season)
 
     @cached_property
     def fm(self) -> DataFrame:
-        rosters = staging.roster_snapshots(self.tables.roster_rows, require_team=True, require_role=False)
-        return linkage.fm_side(rosters, self.season)
+        return linkage.fm_side(self.fm_valid.filter(F.col("team_id").isNotNull()), self.season)
 
     @cached_property
     def link_passes(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -106,14 +132,74 @@ class Warehouse:
             .select("season_id", "code_fpi", "code_fm")
         )
 
+    @cached_property
+    def unmatched(self) -> DataFrame:
+        return linkage.unmatched_players(self.fm_valid, self.fm, self.links)
+
     # Reports
     def player_season_stats(self, year: int = 2023, series: str = "FPI") -> DataFrame:
         return reports.player_season_stats(self.player_match, self.player_grade, self.match_days, self.seasons,
                                            year, series)
 
+    def player_season_stats_all(self) -> DataFrame:
+        return reports.player_season_stats_all(self.player_match, self.player_grade, self.match_days)
+
     def auction_roster(self) -> DataFrame:
-        rosters = staging.roster_snapshots(self.tables.roster_rows, require_team=True, require_role=False)
-        return staging.latest_rows(rosters)
+        """Valid roster rows with a team at the table-wide newest load."""
+        return staging.latest_rows(self.fm_valid.filter(F.col("team_id").isNotNull()))
 
     def auction_sheet(self, year: int = 2023, series: str = "FPI") -> DataFrame:
         return reports.auction_sheet(self.auction_roster(), self.links, self.player_season_stats(year, series))
+
+    # Writing
+    def table(self, name: str) -> DataFrame:
+        """A warehouse table by its stored name."""
+        return {
+            "dm_season": lambda: self.seasons,
+            "dm_match_day": lambda: self.match_days,
+            "dm_team": lambda: self.teams,
+            "dm_coach": lambda: self.coaches,
+            "ft_match": lambda: self.ft_match,
+            "dm_player": lambda: self.players,
+            "dm_data_source": lambda: self.data_sources,
+            "ft_player_role": lambda: self.roles,
+            "ft_player_grade": lambda: self.player_grade,
+            "ft_player_match": lambda: self.player_match,
+            "st_player_cross_source_mapping": lambda: self.links,
+        }[name]()
+
+    def refresh(self, store: Store, tables: list[str] | None = None,
+                run_time: dt.datetime | None = None) -> DataFrame:
+        """Write the chosen warehouse tables (all by default) in dependency order and log each.
+
+        Each written table replaces its lazy plan, so tables that depend on it read the
+        written files. Returns one row per written table with its row count.
+        """
+        run_time = run_time or dt.datetime.now().replace(microsecond=0)
+        chosen = [t for t in REFRESH_ORDER if tables is None or t in tables]
+        unknown = set(tables or []) - set(REFRESH_ORDER)
+        if unknown:
+            raise ValueError(f"unknown warehouse tables: {sorted(unknown)}")
+        written: dict[str, DataFrame] = {}
+        for name in chosen:
+            df = store.write(self.table(name), name)
+            self.__dict__[_PROPERTY_OF[name]] = df
+            written[name] = df
+        if not written:
+            return self.spark.createDataFrame([], "table_name string, datetime_updated timestamp_ntz, rows_number bigint")
+        log_rows = refresh_rows(self.spark, written, run_time)
+        store.log(log_rows)
+        return log_rows
+
+
+# Warehouse tables in the order a full refresh writes them: each after the tables it reads.
+REFRESH_ORDER = [
+    "dm_season", "dm_match_day", "dm_team", "dm_coach", "ft_match", "dm_player", "dm_data_source",
+    "ft_player_role", "ft_player_grade", "ft_player_match", "st_player_cross_source_mapping",
+]
+
+_PROPERTY_OF = {
+    "dm_season": "seasons", "dm_match_day": "match_days", "dm_team": "teams", "dm_coach": "coaches",
+    "ft_match": "ft_match", "dm_player": "players", "dm_data_source": "data_sources", "ft_player_role": "roles",
+    "ft_player_grade": "player_grade", "ft_player_match": "player_match", "st_player_cross_source_mapping": "links",
+}
