@@ -412,7 +412,7 @@ def link_players(spark: SparkSession, tables_dir: str, store: Store | None = Non
     table = links if stored is None else linkage.merge_links(stored, links, w.season)
     name = "st_player_cross_source_mapping" if stored is None else "st_player_cross_source_mapping_next"
     written = s.write(table, name)
-    s.write(w.unmatched, "unmatched_players")
+    s.write(linkage.unmatched_players(w.fm_valid, w.fm, links), "unmatched_players")
     s.log(refresh_rows(spark, {"st_player_cross_source_mapping": written}, run_time))
     return links
 

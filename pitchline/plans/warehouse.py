@@ -16,10 +16,23 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import gaps, linkage, reports, staging, warehouse
 from pitchline.operators.refresh_log import refresh_rows
-from pitchline.sources.store import Store
+from pitchline.sources.store import Store, checkpoint_root
 from pitchline.sources.tables import Tables
 
 
+def small_dimension(df: DataFrame) -> DataFrame:
+    """Compute a small, widely used table once and cut its lineage.
+
+    Seasons, match days and the current season are bounded by the calendar (a few hundred
+    rows whatever the data volume), and the linkage inputs by one roster load of one season;
+    each feeds many later steps, which would otherwise re-derive it from staging every time.
+    The rows go to the session's shared checkpoint folder, so they survive the loss of an
+    executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Warehouse:
     """Staged tables, dimensions, facts, links and reports of one folder of extracted tables.
 
@@ -62,11 +75,11 @@ class Warehouse:
     # Dimensions and facts
     @cached_property
     def seasons(self) -> DataFrame:
-        return warehouse.dm_season(self.days)
+        return small_dimension(warehouse.dm_season(self.days))
 
     @cached_property
     def match_days(self) -> DataFrame:
-        return warehouse.dm_match_day(self.days, self.seasons)
+        return small_dimension(warehouse.dm_match_day(self.days, self.seasons))
 
     @cached_property
     def teams(self) -> DataFrame:
@@ -104,7 +117,7 @@ class Warehouse:
     # Current season and linkage
     @cached_property
     def season(self) -> DataFrame:
-        return gaps.current_season(self.seasons)
+        return small_dimension(gaps.current_season(self.seasons))
 
     @cached_property
     def fm_valid(self) -> DataFrame:
@@ -113,11 +126,13 @@ class Warehouse:
 
     @cached_property
     def fpi(self) -> DataFrame:
-        return linkage.fpi_side(self.snapshots, self.season)
+        """The price list the linkage reads: one load of the current season, computed once."""
+        return small_dimension(linkage.fpi_side(self.snapshots, self.season))
 
     @cached_property
     def fm(self) -> DataFrame:
-        return linkage.fm_side(self.fm_valid.filter(F.col("team_id").isNotNull()), self.season)
+        """The roster the linkage reads: one load of the current season, computed once."""
+        return small_dimension(linkage.fm_side(self.fm_valid.filter(F.col("team_id").isNotNull()), self.season))
 
     @cached_property
     def link_passes(self) -> tuple[DataFrame, DataFrame, DataFrame]:

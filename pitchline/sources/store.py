@@ -12,6 +12,7 @@ the input before reading it. Upserts therefore write the merged result to a new
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +25,29 @@ class OutputIsInputError(ValueError):
     """A table would be overwritten while the written DataFrame still reads it."""
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), which a cluster shares.
+
+    Only a local session (one machine, where a local folder is shared by definition) gets a
+    new temporary folder when none is set; on a cluster a missing setting is an error.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if base:
+        return base
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitchline-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("no shared folder: set spark.checkpoint.dir on the session")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this run: the configured warehouse folder, else a new folder
     below the session's checkpoint folder."""
     configured = spark.conf.get(WAREHOUSE_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or pitchline.warehouse.dir) on the session")
-    return f"{base.rstrip('/')}/pitchline-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/pitchline-{uuid.uuid4().hex[:12]}"
 
 
 class Store:
