@@ -83,13 +83,17 @@ def staged_matches(match_rows: DataFrame) -> DataFrame:
     return merged.select(*MATCH_COLUMNS)
 
 
+def valid_grade_rows(grade_rows: DataFrame) -> DataFrame:
+    """Grade rows that break no rule, in the staged column order plus ``row_pos``."""
+    return keep_valid(grade_rows, grade_rules(grade_rows.columns)).select(*GRADE_COLUMNS, "row_pos")
+
+
 def staged_grades(grade_rows: DataFrame) -> DataFrame:
     """Valid grade rows, one per (match_day_id, team_name, code_fpi), last load wins.
 
     The winner supplies every column; ``ingest_seq`` records which load it came from.
     """
-    valid = keep_valid(grade_rows, grade_rules(grade_rows.columns))
-    merged = last_wins(valid.select(*GRADE_COLUMNS, "row_pos"), GRADE_KEY, ORDER)
+    merged = last_wins(valid_grade_rows(grade_rows), GRADE_KEY, ORDER)
     return merged.select(*GRADE_COLUMNS)
 
 

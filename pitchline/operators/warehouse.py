@@ -168,15 +168,35 @@ def bonus_weights_row(weights: DataFrame) -> DataFrame:
     ])
 
 
+APPEARANCE_KEY = ["match_day_id", "player_id", "team_id"]
+
+
 def appearances(grades: DataFrame) -> DataFrame:
     """Staged grades keyed by (match_day_id, player_id, team_id); the greatest team_name wins."""
     keyed = grades.withColumn("player_id", F.col("code_fpi")).withColumn("team_id", team_id_from_name("team_name"))
-    return last_wins(keyed, ["match_day_id", "player_id", "team_id"], ["team_name"])
+    return last_wins(keyed, APPEARANCE_KEY, ["team_name"])
+
+
+def appearances_from_batches(valid_rows: DataFrame) -> DataFrame:
+    """Appearances straight from the valid extracted batches, in one aggregation.
+
+    Staging keeps the newest (ingest_seq, row_pos) per (day, team name, code), and an
+    appearance keeps the greatest team name per (day, code, team id). Both choices are one
+    ``max`` over (team_name, ingest_seq, row_pos, ...) per appearance key, so the two merges
+    collapse into a single shuffle with the same winners.
+    """
+    keyed = (valid_rows.withColumn("player_id", F.col("code_fpi"))
+             .withColumn("team_id", team_id_from_name("team_name")))
+    merged = last_wins(keyed, APPEARANCE_KEY, ["team_name", "ingest_seq", "row_pos"])
+    return merged.drop("row_pos")
 
 
-def ft_player_match(grades: DataFrame, weights: DataFrame) -> DataFrame:
-    """One row per appearance with counters, flags and the weighted fantasy bonus."""
-    apps = appearances(grades)
+def ft_player_match(grades: DataFrame, weights: DataFrame, apps: DataFrame | None = None) -> DataFrame:
+    """One row per appearance with counters, flags and the weighted fantasy bonus.
+
+    ``apps`` can pass appearances already built (see ``appearances_from_batches``).
+    """
+    apps = appearances(grades) if apps is None else apps
     w = bonus_weights_row(weights)
     keeper = F.col("role") == "G"
     bonus = (
@@ -195,9 +215,9 @@ def ft_player_match(grades: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def ft_player_grade(grades: DataFrame) -> DataFrame:
+def ft_player_grade(grades: DataFrame, apps: DataFrame | None = None) -> DataFrame:
     """Each appearance's three grade series as one row per provider (FPI, ITA, ST)."""
-    apps = appearances(grades)
+    apps = appearances(grades) if apps is None else apps
     wide = apps.select("match_day_id", "player_id", "team_id",
                        *[F.col(c).alias(src) for src, c in GRADE_SERIES.items()])
     return wide.unpivot(["match_day_id", "player_id", "team_id"], list(GRADE_SERIES), "data_source_id", "grade")

@@ -43,6 +43,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, tables_dir: str, **staged: DataFrame):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
+        self._given = set(staged)
         for name, df in staged.items():
             self.__dict__[name] = df
 
@@ -93,13 +94,22 @@ class Warehouse:
     def ft_match(self) -> DataFrame:
         return warehouse.ft_match(self.matches, self.coaches)
 
+    @cached_property
+    def appearances(self) -> DataFrame:
+        """One row per appearance; built from the extracted batches in one aggregation unless
+        a staged grade table was given."""
+        if "grades" in self._given:
+            return warehouse.appearances(self.grades)
+        valid = staging.valid_grade_rows(self.tables.grade_rows)
+        return warehouse.appearances_from_batches(valid)
+
     @cached_property
     def player_match(self) -> DataFrame:
-        return warehouse.ft_player_match(self.grades, self.weights)
+        return warehouse.ft_player_match(self.grades, self.weights, self.appearances)
 
     @cached_property
     def player_grade(self) -> DataFrame:
-        return warehouse.ft_player_grade(self.grades)
+        return warehouse.ft_player_grade(self.grades, self.appearances)
 
     @cached_property
     def players(self) -> DataFrame:
