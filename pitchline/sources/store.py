@@ -120,8 +120,10 @@ class Store:
             parts = f"{target}.parts-{uuid.uuid4().hex[:8]}"
             df.coalesce(1).write.mode("overwrite").options(**options).csv(parts)
             self._move_single_part(parts, target)
+        # On reading, an unquoted empty field is NULL and a quoted one ("") an empty text: the
+        # reader reports unquoted empties as its null marker, so that marker must not be "".
         return (
-            self.spark.read.options(header="true", quote='"', escape='"', nullValue="", emptyValue="")
+            self.spark.read.options(header="true", quote='"', escape='"', nullValue="\u0000", emptyValue="")
             .schema(df.schema).csv(target)
         )
 

@@ -100,9 +100,9 @@ def test_store_refuses_tables_it_did_not_write(spark, tmp_path):
 
 def test_csv_report_round_trip_with_quotes_and_nulls(spark, tmp_path):
     store = Store(spark, str(tmp_path / "wh"))
-    df = spark.createDataFrame([("a,b", 1.5, None), ('say "hi"', None, 3)], "s string, d double, i int")
+    df = spark.createDataFrame([("a,b", 1.5, None), ('say "hi"', None, 3), ("", 2.0, 4)], "s string, d double, i int")
     back = store.write_csv(df, "r.csv")
-    assert [tuple(r) for r in back.collect()] == [("a,b", 1.5, None), ('say "hi"', None, 3)]
+    assert [tuple(r) for r in back.collect()] == [("a,b", 1.5, None), ('say "hi"', None, 3), ("", 2.0, 4)]
     text = (tmp_path / "wh" / "r.csv").read_text()
     assert text.splitlines()[0] == "s,d,i"
     assert text.splitlines()[1] == '"a,b",1.5,'
