@@ -207,7 +207,7 @@ class Warehouse:
             raise ValueError(f"unknown warehouse tables: {sorted(unknown)}")
         written: dict[str, DataFrame] = {}
         for name in chosen:
-            df = store.write(self.table(name), name)
+            df = store.write(self.table(name), name, PARTITIONING.get(name))
             self.__dict__[_PROPERTY_OF[name]] = df
             written[name] = df
         if not written:
@@ -223,6 +223,14 @@ REFRESH_ORDER = [
     "ft_player_role", "ft_player_grade", "ft_player_match", "st_player_cross_source_mapping",
 ]
 
+# Facts are stored by match day: a report that joins them to a filtered day dimension reads
+# only the matching folders (dynamic partition pruning), and a re-graded day is one folder.
+PARTITIONING = {
+    "ft_match": ["match_day_id"],
+    "ft_player_match": ["match_day_id"],
+    "ft_player_grade": ["match_day_id"],
+}
+
 _PROPERTY_OF = {
     "dm_season": "seasons", "dm_match_day": "match_days", "dm_team": "teams", "dm_coach": "coaches",
     "ft_match": "ft_match", "dm_player": "players", "dm_data_source": "data_sources", "ft_player_role": "roles",
