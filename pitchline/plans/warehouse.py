@@ -207,7 +207,12 @@ class Warehouse:
             raise ValueError(f"unknown warehouse tables: {sorted(unknown)}")
         written: dict[str, DataFrame] = {}
         for name in chosen:
-            df = store.write(self.table(name), name, PARTITIONING.get(name))
+            df = self.table(name)
+            if name in SEASON_PARTITIONED:
+                stored = df.withColumn(PARTITION_COLUMN, F.substring("match_day_id", 1, 3))
+                df = store.write(stored, name, [PARTITION_COLUMN]).drop(PARTITION_COLUMN)
+            else:
+                df = store.write(df, name)
             self.__dict__[_PROPERTY_OF[name]] = df
             written[name] = df
         if not written:
@@ -223,13 +228,11 @@ REFRESH_ORDER = [
     "ft_player_role", "ft_player_grade", "ft_player_match", "st_player_cross_source_mapping",
 ]
 
-# Facts are stored by match day: a report that joins them to a filtered day dimension reads
-# only the matching folders (dynamic partition pruning), and a re-graded day is one folder.
-PARTITIONING = {
-    "ft_match": ["match_day_id"],
-    "ft_player_match": ["match_day_id"],
-    "ft_player_grade": ["match_day_id"],
-}
+# Facts are stored in one folder per season (the season id heads every match-day id, S23M01),
+# so a reader filtering on a season reads only that folder. A day per folder would leave
+# hundreds of small folders per table, since the number of days does not grow with the data.
+SEASON_PARTITIONED = {"ft_match", "ft_player_match", "ft_player_grade"}
+PARTITION_COLUMN = "season_id"
 
 _PROPERTY_OF = {
     "dm_season": "seasons", "dm_match_day": "match_days", "dm_team": "teams", "dm_coach": "coaches",

@@ -74,10 +74,17 @@ class Store:
                 raise OutputIsInputError(f"{path} is read by the DataFrame being written")
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a table (replacing an earlier one of that name) and read it back."""
+        """Write a table (replacing an earlier one of that name) and read it back.
+
+        A partitioned write first rebalances rows on the partition columns, so each folder gets
+        a few files instead of one per task; adaptive execution splits a hot partition value
+        across several tasks rather than sending it to one.
+        """
         path = self.path(name)
         self._check_not_input(df, path)
         self._claim(name)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
