@@ -2,7 +2,8 @@
 WITH match_pages AS (
     SELECT page_id, body
     FROM landed_pages
-    WHERE feed = 'match_day' AND json_valid(body) AND json_type(body, '$.data') = 'ARRAY'
+    WHERE feed = 'match_day'
+      AND coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.data') = 'ARRAY' END, false)
 ),
 entries AS (
     SELECT p.page_id, e.value AS entry, TRY_CAST(json_extract_string(e.value, '$.match_id') AS BIGINT) AS match_id

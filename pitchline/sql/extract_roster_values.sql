@@ -2,12 +2,12 @@
 WITH roster_pages AS (
     SELECT page_id, load_ts, season_id, body
     FROM landed_pages
-    WHERE feed = 'roster' AND json_valid(body)
+    WHERE feed = 'roster'
+      AND coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.players') = 'ARRAY' END, false)
 ),
 entries AS (
     SELECT p.page_id, p.load_ts, p.season_id, CAST(e.key AS INTEGER) + 1 AS position, e.value AS entry
     FROM roster_pages p, json_each(p.body, '$.players') e
-    WHERE json_type(p.body, '$.players') = 'ARRAY'
 ),
 typed AS (
     SELECT page_id, position, load_ts, season_id,
