@@ -346,8 +346,10 @@ def match_day_entries(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fixes_by_match(fixes: DataFrame) -> DataFrame:
-    """Manual fixes as one map of field to value per match id."""
-    return fixes.groupBy("match_id").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_fix"))
+    """Manual fixes as one map of field to value per match id (a repeated fix counts once)."""
+    one_each = fixes.groupBy("match_id", "field").agg(F.max("value").alias("value"))
+    return one_each.groupBy("match_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_fix"))
 
 
 def patched_entries(landed: DataFrame, fixes: DataFrame) -> tuple[DataFrame, DataFrame]:
