@@ -35,6 +35,7 @@ def test_invalid_season_pages_and_the_batch_rule(spark):
         _home(),
         {"page_id": 10, "feed": "season", "season_code": 157617, "load_ts": TS, "ingest_seq": 5,
          "body": pages.season_json([(1, "1", "PLAYED")])},
+        # A deliberately truncated page, made up for the test.
         {"page_id": 11, "feed": "season", "season_code": 157617, "load_ts": TS, "ingest_seq": 5,
          "body": '{"success": true, "data": [{"id_cat'},
         {"page_id": 12, "feed": "season", "season_code": 157617, "load_ts": TS, "ingest_seq": 5,

@@ -64,6 +64,7 @@ def _match(seq, pos, **over):
 
 
 def test_match_rules_and_reasons(spark):
+    # Made-up match rows, all but the first deliberately broken.
     rows = spark.createDataFrame([
         _match(1, 1),
         _match(1, 2, home_goals=-1, time="24:00:00"),
