@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Every table of the warehouse, in the order a full refresh updates them.
@@ -17,13 +17,19 @@ WAREHOUSE_TABLES = [
 LOG_SCHEMA = "table_name string, datetime_updated timestamp_ntz, rows_number bigint"
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal taken from the wall-clock text, so it does not depend on
+    the time zone of the machine or of the session."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def refresh_rows(spark: SparkSession, counted: dict[str, DataFrame], run_time: dt.datetime) -> DataFrame:
     """One log row per table: (name, run time, total rows in the table after the update).
 
     Each table is counted by its own global aggregate, which always yields one row, so an
     empty table is logged with 0. The counts run as one Spark job when the result is used.
     """
-    ts = F.lit(run_time).cast("timestamp_ntz")
+    ts = ntz_literal(run_time)
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows_number")).select(
             F.lit(name).alias("table_name"), ts.alias("datetime_updated"), "rows_number"
@@ -56,5 +62,5 @@ def table_freshness(
     return joined.select(
         "table_name", "last_updated",
         F.coalesce(F.to_date("last_updated") == today, F.lit(False)).alias("updated_today"),
-        F.coalesce(F.col("last_updated") >= F.lit(since).cast("timestamp_ntz"), F.lit(False)).alias("updated_since"),
+        F.coalesce(F.col("last_updated") >= ntz_literal(since), F.lit(False)).alias("updated_since"),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchline.operators import gaps, linkage, quality, reports, staging, warehouse
 from pitchline.operators.refresh_log import log_refresh as append_log_rows
-from pitchline.operators.refresh_log import refresh_rows
+from pitchline.operators.refresh_log import ntz_literal, refresh_rows
 from pitchline.operators.refresh_log import table_freshness as freshness_of
 from pitchline.plans import ingest as ingest_jobs
 from pitchline.plans.warehouse import Warehouse
@@ -503,4 +503,4 @@ def update_warehouse(spark: SparkSession, tables_dir: str, store: Store | None =
     s.write_csv(w.auction_sheet(), "auction_sheet.csv")
     s.write_csv(w.player_season_stats().orderBy("player_id"), "player_season_stats.csv")
     log = s.read("refresh_log")
-    return log.filter(F.col("datetime_updated") == F.lit(run_time).cast("timestamp_ntz"))
+    return log.filter(F.col("datetime_updated") == ntz_literal(run_time))
