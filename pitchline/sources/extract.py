@@ -10,7 +10,7 @@ Every extractor works in two layers:
 
 JSON pages are read with ``from_json``, leaves as strings and typed with ``try_cast`` (a bad
 cast must mark the page invalid, not fail the job). HTML pages are read by the small readers
-of ``html_pages`` inside ``mapInPandas``, which emit raw texts; typing happens here.
+of ``html_pages`` inside ``mapInArrow``, which emit raw texts; typing happens here.
 """
 
 from __future__ import annotations
@@ -78,7 +78,9 @@ def _read_html(pages: DataFrame, reader: Callable[[str], tuple[list[dict], str |
                fields: list[str]) -> DataFrame:
     """Run an HTML reader over each page in a Python worker; one output row per page.
 
-    Context columns pass through the worker unchanged, so no join back is needed.
+    The worker receives Arrow batches: only the body text is turned into Python strings, and
+    the context columns pass through as the same Arrow arrays, so their types and NULLs are
+    kept exactly and no join back is needed.
     """
     context = [f for f in pages.schema.fields if f.name != "body"]
     pages = spread(pages)
@@ -87,21 +89,23 @@ def _read_html(pages: DataFrame, reader: Callable[[str], tuple[list[dict], str |
     names = [f.name for f in context]
 
     def read(batches):
-        for pdf in batches:
+        import pyarrow as pa
+
+        arrow_entry = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
+        for batch in batches:
             entries, errors = [], []
-            for body in pdf["body"]:
+            for body in batch.column("body").to_pylist():
                 try:
                     found, error = reader(body)
                 except Exception as exc:
                     found, error = [], f"unreadable page: {type(exc).__name__}"
                 entries.append([{k: (None if e.get(k) is None else str(e[k])) for k in fields} for e in found])
                 errors.append(error)
-            out = pdf[names].copy()
-            out["entries"] = entries
-            out["error"] = errors
-            yield out
+            columns = [batch.column(n) for n in names]
+            columns += [pa.array(entries, type=arrow_entry), pa.array(errors, type=pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "entries", "error"])
 
-    return pages.mapInPandas(read, schema)
+    return pages.mapInArrow(read, schema)
 
 
 def home_pages(landed: DataFrame) -> DataFrame:

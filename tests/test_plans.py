@@ -9,7 +9,7 @@ import pytest
 
 from pitchline.plans import queries
 
-PYTHON_NODES = re.compile(r"MapInPandas|FlatMapCoGroupsInPandas|ArrowEvalPython|BatchEvalPython|PythonUDF")
+PYTHON_NODES = re.compile(r"MapInArrow|MapInPandas|FlatMapCoGroupsInPandas|ArrowEvalPython|BatchEvalPython|PythonUDF")
 
 
 def _plan(df) -> str:
@@ -27,9 +27,9 @@ def test_relational_and_json_jobs_stay_in_the_jvm(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name, node", [
-    ("extract_player_prices", "MapInPandas"),
-    ("extract_player_matches", "MapInPandas"),
-    ("extract_match_days", "MapInPandas"),
+    ("extract_player_prices", "MapInArrow"),
+    ("extract_player_matches", "MapInArrow"),
+    ("extract_match_days", "MapInArrow"),
     ("match_fuzzy", "FlatMapCoGroupsInPandas"),
 ])
 def test_python_runs_where_pages_are_read_or_names_scored(spark, sf001, name, node):
