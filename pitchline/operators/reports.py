@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions.columns import hundredths, round_mean_hundredths
@@ -108,6 +108,44 @@ def auction_sheet(roster: DataFrame, links: DataFrame, stats: DataFrame) -> Data
     )
 
 
+def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
+    """Standings per season from the completed staged matches: 3 points a win, 1 a draw.
+
+    Each match gives one row per side (an ``inline`` of two structs, no second scan); teams
+    are then aggregated per season, and ranked inside their season by points, goal
+    difference, goals scored and team id (a window over one season's teams).
+    """
+    days = match_days.select("match_day_id", "season_id")
+    played = matches.filter(F.col("status") == "completed").join(days, "match_day_id", "inner")
+
+    def side(own: str, other: str):
+        return F.struct(
+            F.col(f"{own}_team_id").alias("team_id"),
+            F.col(f"{own}_goals").alias("goals_for"),
+            F.col(f"{other}_goals").alias("goals_against"),
+        )
+
+    sides = played.select("season_id", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    won = F.col("goals_for") > F.col("goals_against")
+    drawn = F.col("goals_for") == F.col("goals_against")
+    table = sides.groupBy("season_id", "team_id").agg(
+        F.count("*").alias("played"),
+        F.count_if(won).alias("won"),
+        F.count_if(drawn).alias("drawn"),
+        F.count_if(F.col("goals_for") < F.col("goals_against")).alias("lost"),
+        F.sum("goals_for").cast("long").alias("goals_for"),
+        F.sum("goals_against").cast("long").alias("goals_against"),
+    )
+    table = table.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")).withColumn(
+        "points", F.col("won") * 3 + F.col("drawn"))
+    order = Window.partitionBy("season_id").orderBy(
+        F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), "team_id")
+    return table.select(
+        "season_id", F.row_number().over(order).cast("int").alias("rank"), "team_id", "played", "won", "drawn",
+        "lost", "goals_for", "goals_against", "goal_difference", "points",
+    )
+
+
 def price_history(snapshots: DataFrame) -> DataFrame:
     """How each player's current price moved across the kept snapshots of a season."""
     grouped = snapshots.groupBy("season_id", "code_fpi").agg(

@@ -373,6 +373,12 @@ def landing_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings of every season from the completed staged matches."""
+    w = Warehouse(spark, tables_dir)
+    return reports.league_table(w.matches, w.match_days)
+
+
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each player's current price moved across the kept snapshots of a season."""
     return reports.price_history(Warehouse(spark, tables_dir).snapshots)
