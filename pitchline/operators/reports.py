@@ -108,6 +108,27 @@ def auction_sheet(roster: DataFrame, links: DataFrame, stats: DataFrame) -> Data
     )
 
 
+def player_form(player_match: DataFrame, player_grade: DataFrame, match_days: DataFrame, series: str = "FPI",
+                window: int = 5) -> DataFrame:
+    """Each appearance with the player's mean fanta grade over their last ``window`` appearances
+    of that season (the current one included), rounded to 2 places as the season report is.
+
+    The window is partitioned by (season, player), so a group never exceeds one player's
+    season, whatever the volume.
+    """
+    grade = player_grade.filter(F.col("data_source_id") == series).select(
+        "match_day_id", "player_id", "team_id", "grade")
+    apps = _season_appearances(player_match, grade, match_days.select("match_day_id", "number", "season_id"))
+    last = (Window.partitionBy("season_id", "player_id").orderBy("number", "match_day_id", "team_id")
+            .rowsBetween(-(window - 1), Window.currentRow))
+    return apps.select(
+        "season_id", "player_id", "match_day_id", "number", "team_id",
+        round_mean_hundredths(F.col("_fg"), F.lit(1)).alias("fanta_grade"),
+        F.count("*").over(last).alias("form_appearances"),
+        round_mean_hundredths(F.sum("_fg").over(last), F.count("*").over(last)).alias("form_fanta_grade"),
+    )
+
+
 def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     """Standings per season from the completed staged matches: 3 points a win, 1 a draw.
 

@@ -373,6 +373,12 @@ def landing_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def player_form(spark: SparkSession, tables_dir: str, series: str = "FPI", window: int = 5) -> DataFrame:
+    """Each appearance with the player's rolling mean fanta grade over their last five."""
+    w = Warehouse(spark, tables_dir)
+    return reports.player_form(w.player_match, w.player_grade, w.match_days, series, window)
+
+
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standings of every season from the completed staged matches."""
     w = Warehouse(spark, tables_dir)
