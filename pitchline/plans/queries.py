@@ -379,6 +379,12 @@ def player_form(spark: SparkSession, tables_dir: str, series: str = "FPI", windo
     return reports.player_form(w.player_match, w.player_grade, w.match_days, series, window)
 
 
+def coach_tenures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive matches in which one coach led a team, per season."""
+    w = Warehouse(spark, tables_dir)
+    return reports.coach_tenures(w.ft_match, w.match_days)
+
+
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standings of every season from the completed staged matches."""
     w = Warehouse(spark, tables_dir)
