@@ -108,9 +108,9 @@ def _read_html(pages: DataFrame, reader: Callable[[str], tuple[list[dict], str |
     return pages.mapInArrow(read, schema)
 
 
-def home_pages(landed: DataFrame) -> DataFrame:
+def _typed_home_pages(pages: DataFrame) -> DataFrame:
     """Home pages with their season options typed: (season_year_start, season_code)."""
-    parsed = _read_html(feed_pages(landed, "home"), html_pages.read_home_page, ["value", "text"])
+    parsed = _read_html(pages, html_pages.read_home_page, ["value", "text"])
     typed = parsed.withColumn("entries", F.transform("entries", lambda e: F.struct(
         F.substring(e["text"], 1, 4).try_cast("int").alias("season_year_start"),
         e["value"].try_cast("long").alias("season_code"),
@@ -121,6 +121,11 @@ def home_pages(landed: DataFrame) -> DataFrame:
     )])
 
 
+def home_pages(landed: DataFrame) -> DataFrame:
+    """Every landed home page with its typed season options and an error text."""
+    return _typed_home_pages(feed_pages(landed, "home"))
+
+
 def extract_seasons(landed: DataFrame) -> DataFrame:
     """One row per season option of each valid home page."""
     return explode_entries(home_pages(landed), ["page_id"]).select(
@@ -137,16 +142,8 @@ def newest_home_seasons(landed: DataFrame) -> DataFrame:
     newest = homes.agg(F.max(F.struct("ingest_seq", "page_id")).alias("_n")).select(
         F.col("_n.page_id").alias("page_id"))
     newest_page = homes.join(newest, "page_id", "left_semi")
-    parsed = _read_html(newest_page, html_pages.read_home_page, ["value", "text"])
-    typed = parsed.withColumn("entries", F.transform("entries", lambda e: F.struct(
-        F.substring(e["text"], 1, 4).try_cast("int").alias("season_year_start"),
-        e["value"].try_cast("long").alias("season_code"),
-    )))
-    checked = _with_error(typed, [(
-        F.exists("entries", lambda e: e["season_year_start"].isNull() | e["season_code"].isNull()),
-        "non-integer year or code",
-    )])
-    return explode_entries(checked, ["page_id"]).select("position", "season_year_start", "season_code")
+    return explode_entries(_typed_home_pages(newest_page), ["page_id"]).select(
+        "position", "season_year_start", "season_code")
 
 
 PRICE_FIELDS = ["role", "href", "name", "team", "price_initial", "price_current"]
