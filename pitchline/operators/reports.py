@@ -160,6 +160,54 @@ def coach_tenures(match_fact: DataFrame, match_days: DataFrame) -> DataFrame:
     )
 
 
+def head_to_head(matches: DataFrame, match_days: DataFrame) -> DataFrame:
+    """Per season and pair of teams (team_a before team_b), their completed matches against each
+    other: played, wins of each, draws and goals of each. One aggregation keyed by the pair."""
+    days = match_days.select("match_day_id", "season_id")
+    played = matches.filter(F.col("status") == "completed").join(days, "match_day_id", "inner")
+    home_first = F.col("home_team_id") < F.col("away_team_id")
+    pairs = played.select(
+        "season_id",
+        F.when(home_first, F.col("home_team_id")).otherwise(F.col("away_team_id")).alias("team_a"),
+        F.when(home_first, F.col("away_team_id")).otherwise(F.col("home_team_id")).alias("team_b"),
+        F.when(home_first, F.col("home_goals")).otherwise(F.col("away_goals")).alias("_a"),
+        F.when(home_first, F.col("away_goals")).otherwise(F.col("home_goals")).alias("_b"),
+    )
+    return pairs.groupBy("season_id", "team_a", "team_b").agg(
+        F.count("*").alias("played"),
+        F.count_if(F.col("_a") > F.col("_b")).alias("team_a_wins"),
+        F.count_if(F.col("_a") < F.col("_b")).alias("team_b_wins"),
+        F.count_if(F.col("_a") == F.col("_b")).alias("draws"),
+        F.sum("_a").cast("long").alias("team_a_goals"),
+        F.sum("_b").cast("long").alias("team_b_goals"),
+    )
+
+
+def value_for_money(player_match: DataFrame, player_grade: DataFrame, match_days: DataFrame,
+                    snapshots: DataFrame, series: str = "FPI") -> DataFrame:
+    """Per player and season: fanta points (sum of grade + bonus) against the player's current
+    price in the season's newest price snapshot listing them, as points per credit.
+
+    Points are summed as whole hundredths and the ratio rounded half away from zero with
+    integer arithmetic (prices are whole), so the result does not depend on float rounding.
+    """
+    grade = player_grade.filter(F.col("data_source_id") == series).select(
+        "match_day_id", "player_id", "team_id", "grade")
+    apps = _season_appearances(player_match, grade, match_days.select("match_day_id", "number", "season_id"))
+    points = apps.groupBy("season_id", "player_id").agg(
+        F.count("*").alias("appearances"), F.sum("_fg").alias("_points"))
+    price = snapshots.groupBy("season_id", F.col("code_fpi").alias("player_id")).agg(
+        F.max(F.struct("load_ts", "price_current")).alias("_p"))
+    joined = points.join(price, ["season_id", "player_id"], "inner")
+    whole_price = F.col("_p.price_current").cast("long")
+    return joined.select(
+        "season_id", "player_id", "appearances",
+        round_mean_hundredths(F.col("_points"), F.lit(1)).alias("fanta_points"),
+        F.col("_p.price_current").alias("price"),
+        round_mean_hundredths(F.col("_points"), whole_price).alias("points_per_credit"),
+    )
+
+
 def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     """Standings per season from the completed staged matches: 3 points a win, 1 a draw.
 

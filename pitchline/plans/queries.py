@@ -385,6 +385,18 @@ def coach_tenures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.coach_tenures(w.ft_match, w.match_days)
 
 
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and pair of teams, their completed matches against each other."""
+    w = Warehouse(spark, tables_dir)
+    return reports.head_to_head(w.matches, w.match_days)
+
+
+def value_for_money(spark: SparkSession, tables_dir: str, series: str = "FPI") -> DataFrame:
+    """Per player and season, fanta points per credit of the season's newest listed price."""
+    w = Warehouse(spark, tables_dir)
+    return reports.value_for_money(w.player_match, w.player_grade, w.match_days, w.snapshots, series)
+
+
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standings of every season from the completed staged matches."""
     w = Warehouse(spark, tables_dir)
