@@ -504,24 +504,30 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, tables: list[str] |
 
 
 def update_warehouse(spark: SparkSession, tables_dir: str, store: Store | None = None,
-                     run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+                     run_time: dt.datetime = DEFAULT_RUN_TIME, previous: Store | None = None) -> DataFrame:
     """One scheduled run from landed pages: ingest every feed to staging, rebuild the warehouse
     and the player links, log every table and export the reports.
 
-    Returns the run's refresh-log rows.
+    Given the ``previous`` run's store, only load batches newer than the ones it processed are
+    parsed, and their rows are upserted into its staged tables; without it every landed page
+    is read. Returns the run's refresh-log rows.
     """
     s = _store(spark, store)
     t = Tables(spark, tables_dir)
     landed = t.landed_pages
-    days = ingest_jobs.write_ingested(s, "st_match_day", ingest_jobs.ingest_calendar(landed, s), run_time)
-    matches = ingest_jobs.write_ingested(s, "st_match", ingest_jobs.ingest_matches(landed, t.match_fixes), run_time)
-    grades = ingest_jobs.write_ingested(s, "st_fpi_player_match", ingest_jobs.ingest_grades(landed, s), run_time)
-    prices = ingest_jobs.ingest_prices(landed, s)
-    prices.staged = ingest_jobs.load_date(prices.staged)
-    snapshots = ingest_jobs.write_ingested(s, "st_fpi_player", prices, run_time, ["load_date"])
-    rosters = ingest_jobs.ingest_rosters(landed, days)
-    rosters.staged = ingest_jobs.load_date(rosters.staged)
-    roster_table = ingest_jobs.write_ingested(s, "st_fm_player", rosters, run_time, ["load_date"])
+
+    def ingest(table, job, partition_by=None, always=()):
+        pages = ingest_jobs.newer_batches(landed, previous, table, always)
+        result = ingest_jobs.merge_newer(job(pages), previous, table)
+        if partition_by:
+            result.staged = ingest_jobs.load_date(result.staged)
+        return ingest_jobs.write_ingested(s, table, result, run_time, partition_by, landed)
+
+    days = ingest("st_match_day", lambda p: ingest_jobs.ingest_calendar(p, s), always=("home",))
+    matches = ingest("st_match", lambda p: ingest_jobs.ingest_matches(p, t.match_fixes))
+    grades = ingest("st_fpi_player_match", lambda p: ingest_jobs.ingest_grades(p, s))
+    snapshots = ingest("st_fpi_player", lambda p: ingest_jobs.ingest_prices(p, s), ["load_date"])
+    roster_table = ingest("st_fm_player", lambda p: ingest_jobs.ingest_rosters(p, days), ["load_date"])
 
     w = Warehouse(spark, tables_dir, days=days, matches=matches, grades=grades,
                   snapshots=snapshots.select(*staging.PRICE_COLUMNS))

@@ -89,7 +89,8 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        back = self.spark.read.parquet(path)
+        # Read with the written schema: an empty result leaves no data file to infer it from.
+        back = self.spark.read.schema(df.schema).parquet(path)
         return back.select(*df.columns)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
@@ -98,7 +99,7 @@ class Store:
         self._check_not_input(df, path)
         self._written.add(name)
         df.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def read(self, name: str) -> DataFrame | None:
         if not self.exists(name):

@@ -44,3 +44,30 @@ def test_links_of_other_seasons_stay_and_the_current_season_is_replaced(spark):
     season = spark.createDataFrame([("S24",)], "season_id string")
     merged = sorted(tuple(r) for r in linkage.merge_links(stored, current, season).collect())
     assert merged == [("S23", 1, 10), ("S24", 4, 40)]
+
+
+STAGED = ["st_match_day", "st_match", "st_fpi_player_match", "st_fpi_player", "st_fm_player"]
+
+
+def test_incremental_run_equals_a_full_run(spark, sf001, tmp_path):
+    landed = spark.read.parquet(f"{sf001}/landed_pages.parquet")
+    cut = landed.selectExpr("percentile_approx(ingest_seq, 0.5) AS m").first()["m"]
+    early = tmp_path / "early"
+    landed.filter(f"ingest_seq <= {cut}").write.parquet(str(early / "landed_pages.parquet"))
+    for name in ("match_fixes", "bonus_weights"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(early / f"{name}.parquet"))
+
+    first = Store(spark, str(tmp_path / "run1"))
+    queries.update_warehouse(spark, str(early), store=first, run_time=RUN)
+    second = Store(spark, str(tmp_path / "run2"))
+    queries.update_warehouse(spark, sf001, store=second, run_time=RUN, previous=first)
+    full = Store(spark, str(tmp_path / "full"))
+    queries.update_warehouse(spark, sf001, store=full, run_time=RUN)
+
+    for name in [*STAGED, "ft_player_match", "dm_player", "st_player_cross_source_mapping"]:
+        a, b = second.read(name), full.read(name)
+        assert normalized(a.collect()) == normalized(b.select(*a.columns).collect()), name
+    # The second run parsed only the batches the first had not seen.
+    parsed_twice = second.read("parsed_pages_grades").count() + first.read("parsed_pages_grades").count()
+    assert parsed_twice == full.read("parsed_pages_grades").count()
+    assert second.read("parsed_pages_grades").count() < full.read("parsed_pages_grades").count()
