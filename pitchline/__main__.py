@@ -1,6 +1,9 @@
 """Command line for scheduled runs.
 
-    python -m pitchline update  TABLES_DIR [--out DIR]            one full run from landed pages
+    python -m pitchline update  TABLES_DIR [--out DIR] [--previous DIR]
+                                                                 one run from landed pages; with
+                                                                 the previous run's folder, only
+                                                                 newer load batches are parsed
     python -m pitchline refresh TABLES_DIR [--tables a b ...]     rebuild chosen warehouse tables
     python -m pitchline export  TABLES_DIR [--out DIR]            write the CSV reports
     python -m pitchline run     JOB TABLES_DIR [--out DIR]        any job, its rows written as Parquet
@@ -30,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--out")
         if name == "refresh":
             p.add_argument("--tables", nargs="*")
+        if name == "update":
+            p.add_argument("--previous")
     run = sub.add_parser("run")
     run.add_argument("job")
     run.add_argument("tables_dir")
@@ -40,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     store = Store(spark, args.out)
     now = dt.datetime.now().replace(microsecond=0)
     if args.command == "update":
-        log = queries.update_warehouse(spark, args.tables_dir, store=store, run_time=now)
+        previous = Store(spark, args.previous) if args.previous else None
+        log = queries.update_warehouse(spark, args.tables_dir, store=store, run_time=now, previous=previous)
     elif args.command == "refresh":
         log = queries.refresh_warehouse(spark, args.tables_dir, tables=args.tables, store=store, run_time=now)
     elif args.command == "export":
