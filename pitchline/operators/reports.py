@@ -208,6 +208,66 @@ def value_for_money(player_match: DataFrame, player_grade: DataFrame, match_days
     )
 
 
+# Formations an eleven may take: defenders, midfielders and attackers behind one goalkeeper.
+FORMATIONS = [(3, 4, 3), (3, 5, 2), (4, 3, 3), (4, 4, 2), (4, 5, 1), (5, 3, 2), (5, 4, 1)]
+
+# Sub-groups a (day, role) group is split into before its top five is taken.
+TOP_K_SALT = 32
+
+
+def best_eleven(player_match: DataFrame, player_grade: DataFrame, roles: DataFrame, series: str = "FPI") -> DataFrame:
+    """Per match day, the eleven with the highest total fanta grade in a valid formation.
+
+    The best five of each (day, role) are found in two steps: first within ``TOP_K_SALT``
+    sub-groups keyed by a hash of the player, then among the at most 160 survivors, so a day
+    holding a large share of the appearances is still spread over many tasks. Each day's
+    candidates give cumulative sums per role; every formation is scored from them in one
+    row, the best one (ties: the first in ``FORMATIONS`` order) picks the players.
+    ``roles`` gives each appearance's role (match_day_id, player_id, team_id, role).
+    """
+    grade = player_grade.filter(F.col("data_source_id") == series).select(
+        "match_day_id", "player_id", "team_id", "grade")
+    keys = ["match_day_id", "player_id", "team_id"]
+    apps = player_match.join(grade, keys, "inner").join(roles.select(*keys, "role"), keys, "inner").select(
+        "match_day_id", "player_id", "team_id", "role",
+        hundredths(F.col("grade") + F.col("fanta_bonus_total")).alias("_fg"))
+    order = [F.desc("_fg"), "player_id", "team_id"]
+    salted = apps.withColumn("_salt", F.pmod(F.xxhash64("player_id", "team_id"), F.lit(TOP_K_SALT)))
+    first = salted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("match_day_id", "role", "_salt").orderBy(*order)))
+    top = first.filter(F.col("_r") <= 5).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("match_day_id", "role").orderBy(*order)))
+    top = top.filter(F.col("rank") <= 5).drop("_salt", "_r")
+    cum = top.withColumn("_cum", F.sum("_fg").over(
+        Window.partitionBy("match_day_id", "role").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)))
+
+    def at(role: str, k: int):
+        return F.max(F.when((F.col("role") == role) & (F.col("rank") == k), F.col("_cum")))
+
+    sums = cum.groupBy("match_day_id").agg(
+        at("G", 1).alias("g1"),
+        *[at(r, k).alias(f"{r.lower()}{k}") for r, ks in (("D", (3, 4, 5)), ("M", (3, 4, 5)), ("A", (1, 2, 3)))
+          for k in ks])
+    options = F.array(*[
+        F.struct((F.col("g1") + F.col(f"d{d}") + F.col(f"m{m}") + F.col(f"a{a}")).alias("total"),
+                 F.lit(-i).alias("_pref"), F.lit(f"{d}-{m}-{a}").alias("formation"),
+                 F.lit(d).alias("d"), F.lit(m).alias("m"), F.lit(a).alias("a"))
+        for i, (d, m, a) in enumerate(FORMATIONS)])
+    chosen = sums.select(
+        "match_day_id",
+        F.array_max(F.filter(options, lambda o: o["total"].isNotNull())).alias("_best"),
+    ).filter(F.col("_best").isNotNull())
+    picked = cum.join(chosen, "match_day_id", "inner").filter(
+        F.col("rank") <= F.when(F.col("role") == "G", 1).when(F.col("role") == "D", F.col("_best.d"))
+        .when(F.col("role") == "M", F.col("_best.m")).when(F.col("role") == "A", F.col("_best.a")))
+    return picked.select(
+        "match_day_id", F.col("_best.formation").alias("formation"),
+        round_mean_hundredths(F.col("_best.total"), F.lit(1)).alias("total_fanta_grade"),
+        "role", F.col("rank").cast("int").alias("rank"), "player_id", "team_id",
+        round_mean_hundredths(F.col("_fg"), F.lit(1)).alias("fanta_grade"),
+    )
+
+
 def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     """Standings per season from the completed staged matches: 3 points a win, 1 a draw.
 

@@ -397,6 +397,12 @@ def value_for_money(spark: SparkSession, tables_dir: str, series: str = "FPI") -
     return reports.value_for_money(w.player_match, w.player_grade, w.match_days, w.snapshots, series)
 
 
+def best_eleven(spark: SparkSession, tables_dir: str, series: str = "FPI") -> DataFrame:
+    """Per match day, the highest-graded eleven in a valid formation."""
+    w = Warehouse(spark, tables_dir)
+    return reports.best_eleven(w.player_match, w.player_grade, w.appearances, series)
+
+
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standings of every season from the completed staged matches."""
     w = Warehouse(spark, tables_dir)
