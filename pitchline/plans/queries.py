@@ -127,9 +127,7 @@ def ingest_prices(spark: SparkSession, tables_dir: str, store: Store | None = No
     """Landed price-list pages to price snapshots, written partitioned by load date."""
     s = _store(spark, store)
     result = ingest_jobs.ingest_prices(Tables(spark, tables_dir).landed_pages, s)
-    result.staged = ingest_jobs.load_date(result.staged)
-    staged = ingest_jobs.write_ingested(s, "st_fpi_player", result, run_time, ["load_date"])
-    return staged.select(*ingest_jobs.PRICE_COLUMNS)
+    return ingest_jobs.write_ingested(s, "st_fpi_player", result, run_time, by_load_date=True)
 
 
 def ingest_rosters(spark: SparkSession, tables_dir: str, store: Store | None = None,
@@ -137,9 +135,7 @@ def ingest_rosters(spark: SparkSession, tables_dir: str, store: Store | None = N
     """Landed roster pages to roster snapshots stamped with the current season."""
     t = Tables(spark, tables_dir)
     result = ingest_jobs.ingest_rosters(t.landed_pages, staging.staged_days(t.calendar_rows))
-    result.staged = ingest_jobs.load_date(result.staged)
-    staged = ingest_jobs.write_ingested(_store(spark, store), "st_fm_player", result, run_time, ["load_date"])
-    return staged.select(*ingest_jobs.ROSTER_COLUMNS)
+    return ingest_jobs.write_ingested(_store(spark, store), "st_fm_player", result, run_time, by_load_date=True)
 
 
 # --------------------------------------------------------------------------- loading and quality
@@ -522,18 +518,16 @@ def update_warehouse(spark: SparkSession, tables_dir: str, store: Store | None =
     t = Tables(spark, tables_dir)
     landed = t.landed_pages
 
-    def ingest(table, job, partition_by=None, always=()):
+    def ingest(table, job, by_load_date=False, always=()):
         pages = ingest_jobs.newer_batches(landed, previous, table, always)
         result = ingest_jobs.merge_newer(job(pages), previous, table)
-        if partition_by:
-            result.staged = ingest_jobs.load_date(result.staged)
-        return ingest_jobs.write_ingested(s, table, result, run_time, partition_by, landed)
+        return ingest_jobs.write_ingested(s, table, result, run_time, by_load_date, landed)
 
     days = ingest("st_match_day", lambda p: ingest_jobs.ingest_calendar(p, s), always=("home",))
     matches = ingest("st_match", lambda p: ingest_jobs.ingest_matches(p, t.match_fixes))
     grades = ingest("st_fpi_player_match", lambda p: ingest_jobs.ingest_grades(p, s))
-    snapshots = ingest("st_fpi_player", lambda p: ingest_jobs.ingest_prices(p, s), ["load_date"])
-    roster_table = ingest("st_fm_player", lambda p: ingest_jobs.ingest_rosters(p, days), ["load_date"])
+    snapshots = ingest("st_fpi_player", lambda p: ingest_jobs.ingest_prices(p, s), by_load_date=True)
+    roster_table = ingest("st_fm_player", lambda p: ingest_jobs.ingest_rosters(p, days), by_load_date=True)
 
     w = Warehouse(spark, tables_dir, days=days, matches=matches, grades=grades,
                   snapshots=snapshots.select(*staging.PRICE_COLUMNS))

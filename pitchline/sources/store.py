@@ -15,6 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,9 +103,16 @@ class Store:
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def read(self, name: str) -> DataFrame | None:
+        """A stored table, or None when it was never written or was written empty (an empty
+        write leaves no data file to read a schema from)."""
         if not self.exists(name):
             return None
-        return self.spark.read.parquet(self.path(name))
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as exc:
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
