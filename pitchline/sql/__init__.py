@@ -1,7 +1,9 @@
-"""Reference SQL for the relational jobs, written for DuckDB over the same tables.
+"""Reference SQL for the jobs, written for DuckDB over the same tables.
 
-Each ``<query>.sql`` file states in plain SQL what the job of that name returns; the tests
-run it in DuckDB over the same Parquet tables and compare the rows with the Spark job's.
+Each ``<job>.sql`` file states in plain SQL what the job of that name returns, the page
+extractors included (HTML is read there with regular expressions, a second, independent
+reading of the pages); the tests run it in DuckDB over the same Parquet tables and compare
+the rows with the Spark job's.
 """
 
 from __future__ import annotations
