@@ -110,8 +110,9 @@ def ingest_matches(spark: SparkSession, tables_dir: str, store: Store | None = N
                    run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Landed match-day pages, after manual fixes, to the staged match table (written, logged)."""
     t = Tables(spark, tables_dir)
-    result = ingest_jobs.ingest_matches(t.landed_pages, t.match_fixes)
-    return ingest_jobs.write_ingested(_store(spark, store), "st_match", result, run_time)
+    s = _store(spark, store)
+    result = ingest_jobs.ingest_matches(t.landed_pages, t.match_fixes, s)
+    return ingest_jobs.write_ingested(s, "st_match", result, run_time)
 
 
 def ingest_grades(spark: SparkSession, tables_dir: str, store: Store | None = None,
@@ -524,7 +525,7 @@ def update_warehouse(spark: SparkSession, tables_dir: str, store: Store | None =
         return ingest_jobs.write_ingested(s, table, result, run_time, by_load_date, landed)
 
     days = ingest("st_match_day", lambda p: ingest_jobs.ingest_calendar(p, s), always=("home",))
-    matches = ingest("st_match", lambda p: ingest_jobs.ingest_matches(p, t.match_fixes))
+    matches = ingest("st_match", lambda p: ingest_jobs.ingest_matches(p, t.match_fixes, s))
     grades = ingest("st_fpi_player_match", lambda p: ingest_jobs.ingest_grades(p, s))
     snapshots = ingest("st_fpi_player", lambda p: ingest_jobs.ingest_prices(p, s), by_load_date=True)
     roster_table = ingest("st_fm_player", lambda p: ingest_jobs.ingest_rosters(p, days), by_load_date=True)

@@ -400,15 +400,19 @@ def cleaned_match(raw: Column) -> list[Column]:
     return out
 
 
-def match_pages(landed: DataFrame, fixes: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+def match_pages(landed: DataFrame, fixes: DataFrame, strict: bool = False,
+                materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """(page table with errors, cleaned entries with page context).
 
     A page is invalid for unreadable JSON or an unknown status; ``strict`` also applies the
     staged match table's rules to every entry. Entry errors are rolled up per page with one
-    small aggregation that Spark joins back by broadcast.
+    small aggregation that Spark joins back by broadcast. ``materialize`` (table, name) can
+    write the cleaned entries once, so the page verdicts and the rows both read them.
     """
     pages, patched = patched_entries(landed, fixes)
     cleaned = patched.select(*PAGE_COLUMNS, "position", *cleaned_match(F.col("raw")))
+    if materialize is not None:
+        cleaned = materialize(cleaned, "parsed_entries_match_day")
     broken = F.col("status").isNull().cast("int").alias("_unknown_status")
     rules = match_rules(MATCH_COLUMNS)
     rule_broken = F.lit(False)
