@@ -306,6 +306,25 @@ def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     )
 
 
+def team_moves(snapshots: DataFrame) -> DataFrame:
+    """Players whose team changed between two consecutive price snapshots listing them in a
+    season: the team before and after, and the loads on either side of the move.
+
+    The window is one player's snapshots of one season, a handful of rows whatever the volume.
+    """
+    by_player = Window.partitionBy("season_id", "code_fpi").orderBy("load_ts")
+    ordered = snapshots.select(
+        "season_id", "code_fpi", "name", "team_id", "load_ts",
+        F.lag("team_id").over(by_player).alias("from_team_id"),
+        F.lag("load_ts").over(by_player).alias("last_seen_before"),
+    )
+    moved = ordered.filter(F.col("from_team_id").isNotNull() & (F.col("from_team_id") != F.col("team_id")))
+    return moved.select(
+        "season_id", "code_fpi", "name", "from_team_id", F.col("team_id").alias("to_team_id"),
+        "last_seen_before", F.col("load_ts").alias("first_seen_after"),
+    )
+
+
 def price_history(snapshots: DataFrame) -> DataFrame:
     """How each player's current price moved across the kept snapshots of a season."""
     grouped = snapshots.groupBy("season_id", "code_fpi").agg(

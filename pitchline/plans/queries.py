@@ -406,6 +406,11 @@ def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.league_table(w.matches, w.match_days)
 
 
+def team_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose price-list team changed between consecutive snapshots of a season."""
+    return reports.team_moves(Warehouse(spark, tables_dir).snapshots)
+
+
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each player's current price moved across the kept snapshots of a season."""
     return reports.price_history(Warehouse(spark, tables_dir).snapshots)
