@@ -268,6 +268,28 @@ def best_eleven(player_match: DataFrame, player_grade: DataFrame, roles: DataFra
     )
 
 
+def grade_agreement(player_grade: DataFrame, match_days: DataFrame) -> DataFrame:
+    """Per season and player, how far the three grade series disagree on the same appearances:
+    the mean absolute difference of each pair of series, from exact hundredths.
+
+    The grade fact is pivoted back to one row per appearance by a grouped aggregation (three
+    rows per key, combined map-side) and then aggregated per player and season.
+    """
+    keys = ["match_day_id", "player_id", "team_id"]
+    wide = player_grade.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("data_source_id") == s, hundredths(F.col("grade")))).alias(s)
+        for s in ("FPI", "ITA", "ST")])
+    apps = wide.join(match_days.select("match_day_id", "season_id"), "match_day_id", "inner").filter(
+        F.col("FPI").isNotNull() & F.col("ITA").isNotNull() & F.col("ST").isNotNull())
+    n = F.count("*")
+    return apps.groupBy("season_id", "player_id").agg(
+        n.alias("appearances"),
+        round_mean_hundredths(F.sum(F.abs(F.col("FPI") - F.col("ITA"))), n).alias("fpi_ita_gap"),
+        round_mean_hundredths(F.sum(F.abs(F.col("FPI") - F.col("ST"))), n).alias("fpi_st_gap"),
+        round_mean_hundredths(F.sum(F.abs(F.col("ITA") - F.col("ST"))), n).alias("ita_st_gap"),
+    )
+
+
 def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     """Standings per season from the completed staged matches: 3 points a win, 1 a draw.
 

@@ -400,6 +400,12 @@ def best_eleven(spark: SparkSession, tables_dir: str, series: str = "FPI") -> Da
     return reports.best_eleven(w.player_match, w.player_grade, w.appearances, series)
 
 
+def grade_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and player, the mean gaps between the three grade series."""
+    w = Warehouse(spark, tables_dir)
+    return reports.grade_agreement(w.player_grade, w.match_days)
+
+
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standings of every season from the completed staged matches."""
     w = Warehouse(spark, tables_dir)
