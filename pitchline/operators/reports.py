@@ -290,6 +290,29 @@ def grade_agreement(player_grade: DataFrame, match_days: DataFrame) -> DataFrame
     )
 
 
+def home_away_split(matches: DataFrame, match_days: DataFrame) -> DataFrame:
+    """Per season, team and venue (home or away): the record over the completed staged matches."""
+    days = match_days.select("match_day_id", "season_id")
+    played = matches.filter(F.col("status") == "completed").join(days, "match_day_id", "inner")
+
+    def side(own: str, other: str):
+        return F.struct(F.lit(own).alias("venue"), F.col(f"{own}_team_id").alias("team_id"),
+                        F.col(f"{own}_goals").alias("goals_for"), F.col(f"{other}_goals").alias("goals_against"))
+
+    sides = played.select("season_id", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    won = F.col("goals_for") > F.col("goals_against")
+    drawn = F.col("goals_for") == F.col("goals_against")
+    return sides.groupBy("season_id", "team_id", "venue").agg(
+        F.count("*").alias("played"),
+        F.count_if(won).alias("won"),
+        F.count_if(drawn).alias("drawn"),
+        F.count_if(F.col("goals_for") < F.col("goals_against")).alias("lost"),
+        F.sum("goals_for").cast("long").alias("goals_for"),
+        F.sum("goals_against").cast("long").alias("goals_against"),
+        (F.count_if(won) * 3 + F.count_if(drawn)).alias("points"),
+    )
+
+
 def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     """Standings per season from the completed staged matches: 3 points a win, 1 a draw.
 

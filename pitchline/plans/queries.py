@@ -406,6 +406,12 @@ def grade_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.grade_agreement(w.player_grade, w.match_days)
 
 
+def home_away_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and team, the home and away records separately."""
+    w = Warehouse(spark, tables_dir)
+    return reports.home_away_split(w.matches, w.match_days)
+
+
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standings of every season from the completed staged matches."""
     w = Warehouse(spark, tables_dir)
