@@ -313,6 +313,21 @@ def home_away_split(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     )
 
 
+def keeper_clean_sheets(appearances: DataFrame, match_days: DataFrame) -> DataFrame:
+    """Per season and goalkeeper: appearances, clean sheets and goals conceded (also per
+    appearance, rounded half away from zero on exact hundredths)."""
+    keepers = appearances.filter(F.col("role") == "G").join(
+        match_days.select("match_day_id", "season_id"), "match_day_id", "inner")
+    n = F.count("*")
+    conceded = F.sum("goals_conceded").cast("long")
+    return keepers.groupBy("season_id", "player_id").agg(
+        n.alias("appearances"),
+        F.count_if(F.col("goals_conceded") == 0).alias("clean_sheets"),
+        conceded.alias("goals_conceded"),
+        round_mean_hundredths(conceded * 100, n).alias("conceded_per_appearance"),
+    )
+
+
 def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     """Standings per season from the completed staged matches: 3 points a win, 1 a draw.
 

@@ -412,6 +412,12 @@ def home_away_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.home_away_split(w.matches, w.match_days)
 
 
+def keeper_clean_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and goalkeeper, clean sheets and goals conceded."""
+    w = Warehouse(spark, tables_dir)
+    return reports.keeper_clean_sheets(w.appearances, w.match_days)
+
+
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standings of every season from the completed staged matches."""
     w = Warehouse(spark, tables_dir)
