@@ -102,7 +102,7 @@ def _best_notices(files: DataFrame, templates: Mapping[str, str], least: float)
     words = F.transform(F.regexp_extract_all("line", F.lit(f"({_TERM})"), F.lit(1)), lambda t: F.rtrim(t, F.lit(".")))
     word = (
         lines.filter(may_match)
-        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("number", F.xxhash64("line"))
         .select("path", "number", F.explode(words).alias("term"))
         .filter("term <> ''")
         .groupBy("path", "number", "term")
