@@ -29,7 +29,8 @@ from pitchline.llm.word_hashes import hashed_words, mix, shingles
 
 MISSED_AT_THRESHOLD = 2e-5
 MOST_CHUNKS = 16
-_FACTORS = mix(np.arange(1, 4 * MOST_CHUNKS + 1, dtype=np.uint64)) | np.uint64(1)
+SKETCH = 512
+_FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def chunks_for(percent: int) -> int:
@@ -89,11 +90,6 @@ def _signer(chunks: int, words: int):
             for first, hashes, bounds in hashed_words(batch.column(1)):
                 runs, ends = shingles(hashes, bounds, words)
                 rows = len(bounds) - 1
-                full = np.flatnonzero(np.diff(ends))
-                least = np.zeros((rows, 4 * chunks), np.uint64)
-                if len(full):
-                    for k, factor in enumerate(_FACTORS[: 4 * chunks]):
-                        least[full, k] = np.minimum.reduceat(runs * factor, ends[:-1][full])
                 sets = [np.unique(runs[a:b]) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -101,7 +97,7 @@ def _signer(chunks: int, words: int):
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                         pa.array(np.array([np.bitwise_xor.reduce(mix(s)) for s in sets], np.uint64).view(np.int64)),
-                        _packed(mix(least) >> np.uint64(48)),
+                        _packed(_symbols(runs, ends, 4 * chunks, 16), 16),
                     ],
                     names=["doc_id", "n_shingles", "set_sum", "set_xor", "chunks"],
                 )
@@ -109,20 +105,38 @@ def _signer(chunks: int, words: int):
     return sign
 
 
-def _packed(symbols: np.ndarray) -> pa.Array:
-    """Lists of longs that hold each row's 16-bit symbols, four by four."""
-    shifts = np.arange(4, dtype=np.uint64) * np.uint64(16)
-    longs = np.bitwise_or.reduce(symbols.reshape(len(symbols), -1, 4) << shifts, axis=2)
+def _symbols(runs: np.ndarray, ends: np.ndarray, count: int, bits: int) -> np.ndarray:
+    """The first ``count`` MinHash symbols of each row."""
+    full = np.flatnonzero(np.diff(ends))
+    least = np.zeros((len(ends) - 1, count), np.uint64)
+    if len(full):
+        for k, factor in enumerate(_FACTORS[:count]):
+            least[full, k] = np.minimum.reduceat(runs * factor, ends[:-1][full])
+    return mix(least) >> np.uint64(64 - bits)
+
+
+def _packed(symbols: np.ndarray, bits: int) -> pa.Array:
+    """Lists of longs that hold each row's symbols side by side."""
+    lanes = 64 // bits
+    shifts = np.arange(lanes, dtype=np.uint64) * np.uint64(bits)
+    longs = np.bitwise_or.reduce(symbols.reshape(len(symbols), -1, lanes) << shifts, axis=2)
     ends = np.arange(0, longs.size + 1, longs.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(longs.ravel().view(np.int64)))
 
 
-def _differing(x: Column, y: Column) -> Column:
-    """How many of the four symbols packed into each of two longs differ."""
-    apart = x.bitwiseXOR(y)
-    for step in (1, 2, 4, 8):
-        apart = apart.bitwiseOR(F.shiftrightunsigned(apart, step))
-    return F.bit_count(apart.bitwiseAND(F.lit(0x0001000100010001)))
+def _near(column: str, longs: int, bits: int, percent: int) -> Column:
+    """Whether two signatures are so near that their sets may be similar enough.
+
+    Their distance, in symbols, may exceed its mean at the threshold by five standard deviations.
+    """
+    distance = F.lit(0)
+    for i in range(longs):
+        apart = F.col(f"x.{column}")[i].bitwiseXOR(F.col(f"y.{column}")[i])
+        for step in (1, 2, 4, 8)[: bits.bit_length() - 1]:
+            apart = apart.bitwiseOR(F.shiftrightunsigned(apart, step))
+        distance += F.bit_count(apart.bitwiseAND(F.lit(sum(1 << bits * k for k in range(64 // bits)))) if bits > 1 else apart)
+    symbols, differ = longs * 64 // bits, (1 - percent / 100) * (1 - 2.0**-bits)
+    return distance <= symbols * differ + 5 * math.sqrt(symbols * differ * (1 - differ))
 
 
 def _shared_keys(classes: DataFrame, chunks: int) -> DataFrame:
@@ -138,19 +152,14 @@ def _shared_keys(classes: DataFrame, chunks: int) -> DataFrame:
 
 
 def _near_smallest(members: DataFrame, signs: DataFrame, chunks: int, percent: int) -> DataFrame:
-    """Pairs of a bucket's member and its smallest one whose sizes and signatures allow a link.
-
-    The distance of the signatures may exceed its mean at the threshold by five standard deviations.
-    """
-    mean = 4 * chunks * (1 - percent / 100)
-    distance = reduce(Column.__add__, (_differing(F.col("x.chunks")[i], F.col("y.chunks")[i]) for i in range(chunks)))
+    """Pairs of a bucket's member and its smallest one whose sizes and signatures allow a link."""
     return (
         members.filter("doc <> head")
         .select(F.col("doc").alias("a"), F.col("head").alias("b"))
         .distinct()
         .join(signs.alias("x"), F.col("a") == F.col("x.doc"))
         .join(signs.alias("y"), F.col("b") == F.col("y.doc"))
-        .filter((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (distance <= mean + 5 * math.sqrt(mean * percent / 100)))
+        .filter((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & _near("chunks", chunks, 16, percent))
         .select("a", "b")
     )
 
@@ -178,7 +187,8 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
 
     With all shingles ordered from rare to frequent, sets above the threshold share one of the first
     ``n - percent % of n + 1`` of each. Shingles of one document alone only take up places there, and
-    bound what the document can share with any other.
+    bound what the document can share with any other. Sketches of ``SKETCH`` one-bit MinHash symbols keep pairs
+    apart that share much less than asked for.
     """
     n = F.size("items")
     items = sets.select("doc", "part", n.alias("n"), F.explode("items").alias("item"))
@@ -191,28 +201,29 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
         .filter(first > 0)
         .select("doc", "part", "n", F.size("shared").alias("s"), F.explode(F.slice("shared", F.lit(1), first.cast("int"))["item"]).alias("item"))
     )
-    rows = saved(_apart(rare, ["item"]))
+    rows = saved(_apart(rare, ["item"]).join(sets.select("doc", "sketch"), "doc"))
     x, y = rows.filter("part <> main").alias("x"), rows.alias("y")
     once = (F.col("y.part") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))
     most = F.least("x.s", "y.s")
     enough = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
-    met = (F.col("x.item") == F.col("y.item")) & (F.col("x.part") != F.col("y.part")) & once & enough
+    met = (F.col("x.item") == F.col("y.item")) & (F.col("x.part") != F.col("y.part")) & once & enough & _near("sketch", SKETCH // 64, 1, percent)
     return saved(x.join(y, met).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
 
 
 def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The full shingle sets (``doc``, ``items``) of some documents."""
+    """The full shingle sets (``doc``, ``items``) and sketches of some documents."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, bounds in hashed_words(batch.column(1)):
                 runs, ends = shingles(hashes, bounds, words)
                 found = [np.unique(runs[a:b]).view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
+                sketch = _packed(_symbols(runs, ends, SKETCH, 1), 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(found)), pa.array(found, pa.list_(pa.int64()))], names=["doc", "items"]
+                    [batch.column(0).slice(first, len(found)), pa.array(found, pa.list_(pa.int64())), sketch], names=["doc", "items", "sketch"]
                 )
 
-    return saved(docs.join(ids.distinct(), "doc_id", "left_semi").mapInArrow(sets, "doc long, items array<long>"))
+    return saved(docs.join(ids.distinct(), "doc_id", "left_semi").mapInArrow(sets, "doc long, items array<long>, sketch array<long>"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
