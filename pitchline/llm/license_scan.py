@@ -6,7 +6,6 @@ Notices are compared with licence templates by the cosine of sparse TF-IDF vecto
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping
 from functools import reduce
 
@@ -26,11 +25,13 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-_TERM = r"[^\s,;:()\"/*#]+"
+#: Characters that part terms, and words too common to tell a notice by.
+_MARKS = "\t\r,;:()\"/*#"
+_COMMON = "a an and by for in is of on or that the this to under use with".split()
 
 
 def _terms(text: str) -> list[str]:
-    return [t.rstrip(".") for t in re.findall(_TERM, text.lower()) if t.rstrip(".")]
+    return (text.lower().translate(dict.fromkeys(map(ord, _MARKS), " ")) + " ").replace(". ", " ").split()
 
 
 def scan_licenses(files: DataFrame, templates: Mapping[str, str] = NOTICES, least: float = 0.6) -> DataFrame:
@@ -76,13 +77,13 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str] = NOTICES, leas
 def _telling(own: Mapping[str, float], least: float) -> set[str]:
     """Terms of a template of which every line that matches it holds one.
 
-    Without them, even all others together stay below the score asked for. The lightest may miss.
+    All others together stay below the score asked for. Common and short terms are left out first.
     """
     room = least**2 * sum(v * v for v in own.values())
-    light = sorted(own, key=lambda t: (own[t], t))
-    while light and (room := room - own[light[0]] ** 2) > 0:
-        light.pop(0)
-    return set(light)
+    left = sorted(own, key=lambda t: (t not in _COMMON, len(t), t))
+    while left and (room := room - own[left[0]] ** 2) > 0:
+        left.pop(0)
+    return set(left)
 
 
 def _best_notices(files: DataFrame, templates: Mapping[str, str], least: float) -> DataFrame:
@@ -97,13 +98,15 @@ def _best_notices(files: DataFrame, templates: Mapping[str, str], least: float)
     vectors = {name: {t: words.count(t) * weight[t] for t in words} for name, words in terms.items()}
     telling = sorted(set().union(*(_telling(v, least) for v in vectors.values())))
 
-    lines = files.select("path", F.explode(F.split(lower_ascii(F.col("text")), "\n", -1)).alias("line"))
-    may_match = reduce(Column.__or__, (F.col("line").contains(t) for t in telling), F.lit(False))
-    words = F.transform(F.regexp_extract_all("line", F.lit(f"({_TERM})"), F.lit(1)), lambda t: F.rtrim(t, F.lit(".")))
+    plain = F.translate(lower_ascii(F.col("text")), _MARKS, " " * len(_MARKS))
+    lines = files.select("path", F.explode(F.split(plain, "\n", -1)).alias("line")).select(
+        "path", F.replace(F.concat(F.lit(" "), "line", F.lit(" ")), F.lit(". "), F.lit(" ")).alias("line")
+    )
+    may_match = reduce(Column.__or__, (F.col("line").contains(f" {t} ") for t in telling), F.lit(False))
     word = (
         lines.filter(may_match)
         .withColumn("number", F.xxhash64("line"))
-        .select("path", "number", F.explode(words).alias("term"))
+        .select("path", "number", F.explode(F.split("line", " ")).alias("term"))
         .filter("term <> ''")
         .groupBy("path", "number", "term")
         .agg(F.count("*").alias("times"))
