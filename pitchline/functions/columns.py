@@ -120,7 +120,13 @@ def role_code(x: Column | str) -> Column:
 def player_code_from_url(url: Column | str) -> Column:
     """Numeric last path part of a player link, or the one before a trailing YYYY-YY part."""
     text = F.regexp_extract(col(url), r"/([^/]*?)(?:/[0-9]{4}-[0-9]{2}[^/]*)?$", 1)
-    return F.when(text.rlike(r"^[0-9]+$"), text.cast("long"))
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
+
+
+def json_value(body: Column | str, schema: str) -> Column:
+    """A JSON text's value; NULL unless the text is one whole value (``from_json`` stops at its end)."""
+    whole = F.json_array_length(F.concat(F.lit("["), col(body), F.lit("]"))) == 1
+    return F.when(whole, F.from_json(col(body), schema))
 
 
 def decimal_comma(x: Column | str) -> Column:

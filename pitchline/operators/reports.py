@@ -366,23 +366,23 @@ def league_table(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     )
 
 
-def team_moves(snapshots: DataFrame) -> DataFrame:
-    """Players whose team changed between two consecutive price snapshots listing them in a
-    season: the team before and after, and the loads on either side of the move.
+def team_moves(listings: DataFrame) -> DataFrame:
+    """Players who left a team for another between two consecutive price lists of a season.
 
-    The window is one player's snapshots of one season, a handful of rows whatever the volume.
+    A list may name a player under two teams by mistake. Only a team that is gone from the newer
+    list and one that was not on the older one make a move (the first of each by id).
+    The window is one player's lists of one season, a handful of rows whatever the volume.
     """
+    lists = listings.groupBy("season_id", "code_fpi", "load_ts").agg(
+        F.max("name").alias("name"), F.collect_set("team_id").alias("teams"))
     by_player = Window.partitionBy("season_id", "code_fpi").orderBy("load_ts")
-    ordered = snapshots.select(
-        "season_id", "code_fpi", "name", "team_id", "load_ts",
-        F.lag("team_id").over(by_player).alias("from_team_id"),
-        F.lag("load_ts").over(by_player).alias("last_seen_before"),
-    )
-    moved = ordered.filter(F.col("from_team_id").isNotNull() & (F.col("from_team_id") != F.col("team_id")))
-    return moved.select(
-        "season_id", "code_fpi", "name", "from_team_id", F.col("team_id").alias("to_team_id"),
+    ordered = lists.withColumns({"before": F.lag("teams").over(by_player), "last_seen_before": F.lag("load_ts").over(by_player)})
+    return ordered.select(
+        "season_id", "code_fpi", "name",
+        F.array_min(F.array_except("before", "teams")).alias("from_team_id"),
+        F.array_min(F.array_except("teams", "before")).alias("to_team_id"),
         "last_seen_before", F.col("load_ts").alias("first_seen_after"),
-    )
+    ).filter("from_team_id IS NOT NULL AND to_team_id IS NOT NULL")
 
 
 def price_history(snapshots: DataFrame) -> DataFrame:

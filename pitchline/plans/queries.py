@@ -181,7 +181,8 @@ def load_staging(spark: SparkSession, tables_dir: str, store: Store | None = Non
     staged, quarantined = staging.load_match_batches(Tables(spark, tables_dir).match_rows, reset_on_drift)
     s = _store(spark, store)
     s.write(quarantined, "quarantine_st_match")
-    written = s.write(staged, "st_match")
+    stored = s.read("st_match")
+    written = s.write(staged if stored is None else staging.upsert(stored, staged, staging.MATCH_KEY), "st_match")
     s.log(refresh_rows(spark, {"st_match": written}, run_time))
     return written
 
@@ -252,7 +253,7 @@ def _write_and_log(spark: SparkSession, store: Store | None, name: str, df: Data
     s = _store(spark, store)
     stored = s.read(name)
     merged = df if stored is None else staging.upsert(stored, df.select(*stored.columns), keys)
-    written = s.write(merged, f"{name}_next" if stored is not None else name)
+    written = s.write(merged, name)
     s.log(refresh_rows(spark, {name: written}, run_time))
     return written
 
@@ -426,7 +427,7 @@ def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players whose price-list team changed between consecutive snapshots of a season."""
-    return reports.team_moves(Warehouse(spark, tables_dir).snapshots)
+    return reports.team_moves(quality.keep_valid(Tables(spark, tables_dir).price_rows, quality.price_rules()))
 
 
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,8 +467,7 @@ def link_players(spark: SparkSession, tables_dir: str, store: Store | None = Non
     links = s.write(w.links, "player_links_current")
     stored = s.read("st_player_cross_source_mapping")
     table = links if stored is None else linkage.merge_links(stored, links, w.season)
-    name = "st_player_cross_source_mapping" if stored is None else "st_player_cross_source_mapping_next"
-    written = s.write(table, name)
+    written = s.write(table, "st_player_cross_source_mapping")
     s.write(linkage.unmatched_players(w.fm_valid, w.fm, links), "unmatched_players")
     s.log(refresh_rows(spark, {"st_player_cross_source_mapping": written}, run_time))
     return links
@@ -534,17 +534,23 @@ def update_warehouse(spark: SparkSession, tables_dir: str, store: Store | None =
     """One scheduled run from landed pages: ingest every feed to staging, rebuild the warehouse
     and the player links, log every table and export the reports.
 
-    Given the ``previous`` run's store, only load batches newer than the ones it processed are
-    parsed, and their rows are upserted into its staged tables; without it every landed page
-    is read. Returns the run's refresh-log rows.
+    Given the ``previous`` run's store, only load batches that it did not know are parsed, and
+    their rows are upserted into its staged tables. Feeds are read in full without it, when a
+    known batch has changed, and, for matches, when the manual fixes have.
+    Returns the run's refresh-log rows.
     """
     s = _store(spark, store)
     t = Tables(spark, tables_dir)
     landed = t.landed_pages
+    known_fixes = previous.read("match_fixes") if previous is not None else None
+    fixes = s.write(t.match_fixes, "match_fixes")
+    fixes_changed = known_fixes is None or not (
+        fixes.exceptAll(known_fixes).isEmpty() and known_fixes.exceptAll(fixes).isEmpty())
 
     def ingest(table, job, by_load_date=False, always=()):
-        pages = ingest_jobs.newer_batches(landed, previous, table, always)
-        result = ingest_jobs.merge_newer(job(pages), previous, table)
+        earlier = None if table == "st_match" and fixes_changed else previous
+        pages, earlier = ingest_jobs.newer_batches(landed, earlier, table, always)
+        result = ingest_jobs.merge_newer(job(pages), earlier, table)
         return ingest_jobs.write_ingested(s, table, result, run_time, by_load_date, landed)
 
     days = ingest("st_match_day", lambda p: ingest_jobs.ingest_calendar(p, s), always=("home",))

@@ -26,6 +26,7 @@ from pitchline.functions.columns import (
     MATCH_STATUS_MAP,
     collapse_whitespace,
     decimal_comma,
+    json_value,
     map_lookup,
     minutes_played,
     player_code_from_url,
@@ -285,7 +286,7 @@ def season_pages(landed: DataFrame, strict: bool = False) -> DataFrame:
     """
     pages = feed_pages(landed, "season")
     schema = "struct<data: array<struct<id_category: string, description: string, category_status: string>>>"
-    parsed = pages.select(*PAGE_COLUMNS, F.from_json("body", schema)["data"].alias("_data"))
+    parsed = pages.select(*PAGE_COLUMNS, json_value("body", schema)["data"].alias("_data"))
     listed = newest_home_seasons(landed).select(
         F.col("season_code"), F.col("season_year_start").alias("_year"))
     # Several options may carry one code; the first listed wins so the join cannot multiply pages.
@@ -337,7 +338,7 @@ OVERRIDE_REPORT_FIELDS = [
 def match_day_entries(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(page table with a JSON flag, one row per raw entry of a readable page as a text map)."""
     pages = feed_pages(landed, "match_day")
-    parsed = pages.select(*PAGE_COLUMNS, F.from_json("body", "struct<data: array<map<string,string>>>")["data"]
+    parsed = pages.select(*PAGE_COLUMNS, json_value("body", "struct<data: array<map<string,string>>>")["data"]
                           .alias("_data"))
     entries = parsed.filter(F.col("_data").isNotNull()).select(
         *PAGE_COLUMNS, F.posexplode("_data").alias("_pos", "raw"))
@@ -454,7 +455,7 @@ def roster_pages(landed: DataFrame, strict: bool = False) -> DataFrame:
     Invalid: unreadable JSON or an unknown role; ``strict`` adds value above 0 and a team.
     """
     pages = feed_pages(landed, "roster")
-    parsed = pages.select(*PAGE_COLUMNS, F.from_json("body", ROSTER_SCHEMA)["players"].alias("_players"))
+    parsed = pages.select(*PAGE_COLUMNS, json_value("body", ROSTER_SCHEMA)["players"].alias("_players"))
     typed = parsed.select(
         *PAGE_COLUMNS, F.col("_players").isNull().alias("_bad_json"),
         F.transform("_players", lambda e: F.struct(

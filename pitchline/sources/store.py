@@ -6,12 +6,15 @@ another one with ``pitchline.warehouse.dir`` or pass ``root``. Every written tab
 from storage, which both returns exactly what was written and cuts the lineage, so a lost
 executor recomputes from the written files rather than from the landed pages.
 
-A write never targets a path that the DataFrame being written reads from: Spark would delete
-the input before reading it. Upserts therefore write the merged result to a new table name.
+A table is a folder of numbered versions. A write adds the next version and never touches an
+earlier one, so a job can merge into the table that it reads, run any number of times in one
+folder, and leave readers of the old version undisturbed. Only versions written to their end
+count; what a lost run left half-written is ignored.
 """
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 
@@ -22,10 +25,6 @@ from pyspark.sql import functions as F
 WAREHOUSE_DIR_CONF = "pitchline.warehouse.dir"
 
 
-class OutputIsInputError(ValueError):
-    """A table would be overwritten while the written DataFrame still reads it."""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``), which a cluster shares.
 
@@ -57,36 +56,42 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or shared_root(spark)).rstrip("/")
-        self._written: set[str] = set()
-
-    def _claim(self, name: str) -> None:
-        """Refuse to replace a table or file that this store did not write itself."""
-        if name not in self._written and self.exists(name):
-            raise FileExistsError(f"{self.path(name)} exists and was not written by this run")
-        self._written.add(name)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _check_not_input(self, df: DataFrame, path: str) -> None:
-        target = path.split("://", 1)[-1].rstrip("/") + "/"
-        for f in df.inputFiles():
-            if f.split("://", 1)[-1].startswith(target):
-                raise OutputIsInputError(f"{path} is read by the DataFrame being written")
+    def _fs(self, path: str):
+        """The path and its file system, as Hadoop knows them."""
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def _versions(self, name: str) -> list[tuple[int, bool]]:
+        """Number of every version of a table, ascending, and whether it was written to its end."""
+        folder, fs = self._fs(self.path(name))
+        if not fs.exists(folder):
+            return []
+        found = [s.getPath().getName() for s in fs.listStatus(folder)]
+        return sorted((int(n[1:]), fs.exists(self._fs(f"{self.path(name)}/{n}/_SUCCESS")[0]))
+                      for n in found if n[:1] == "v" and n[1:].isdigit())
+
+    def current(self, name: str) -> str | None:
+        """The folder of a table's newest complete version."""
+        done = [number for number, complete in self._versions(name) if complete]
+        return f"{self.path(name)}/v{done[-1]:06d}" if done else None
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a table (replacing an earlier one of that name) and read it back.
+        """Write a table's next version and read it back.
 
         A partitioned write first rebalances rows on the partition columns, so each folder gets
         a few files instead of one per task; adaptive execution splits a hot partition value
         across several tasks rather than sending it to one.
         """
-        path = self.path(name)
-        self._check_not_input(df, path)
-        self._claim(name)
+        versions = self._versions(name)
+        path = f"{self.path(name)}/v{versions[-1][0] + 1 if versions else 1:06d}"
         if partition_by:
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -95,40 +100,40 @@ class Store:
         return back.select(*df.columns)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Append rows to a table, never rewriting earlier files; returns the whole table."""
-        path = self.path(name)
-        self._check_not_input(df, path)
-        self._written.add(name)
+        """Append rows to a table's newest version, never rewriting files; returns the whole table."""
+        path = self.current(name) or f"{self.path(name)}/v000001"
         df.write.mode("append").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def read(self, name: str) -> DataFrame | None:
         """A stored table, or None when it was never written or was written empty (an empty
         write leaves no data file to read a schema from)."""
-        if not self.exists(name):
+        path = self.current(name)
+        if path is None:
             return None
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(path)
         except AnalysisException as exc:
             if "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return self.current(name) is not None
 
     def write_csv(self, df: DataFrame, file_name: str, single_file: bool = True) -> DataFrame:
         """Write a report as CSV with one header line, quoting where needed and NULL as empty.
 
         With ``single_file`` the rows go through one writer task into ``<root>/<file_name>``,
         keeping their order; use it for reports whose size is bounded by a roster or a
-        season, not by the landed history. Returns the written rows read back.
+        season, not by the landed history. A report of an earlier run is kept under a name that
+        ends in its number. Returns the written rows read back.
         """
         target = self.path(file_name)
-        self._claim(file_name)
+        old, fs = self._fs(target)
+        if fs.exists(old):
+            number = next(n for n in itertools.count(1) if not fs.exists(self._fs(f"{target}.{n}")[0]))
+            fs.rename(old, self._fs(f"{target}.{number}")[0])
         options = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
         if not single_file:
             df.write.mode("overwrite").options(**options).csv(target)
@@ -145,7 +150,7 @@ class Store:
 
     def _move_single_part(self, parts_dir: str, target: str) -> None:
         """Move the one part file a coalesced write produced to ``target``; remove the folder
-        that this run created for it, and an earlier copy of the report from this run."""
+        that this run created for it."""
         sc = self.spark.sparkContext
         jvm = sc._jvm
         src_dir = jvm.org.apache.hadoop.fs.Path(parts_dir)
@@ -154,8 +159,6 @@ class Store:
         if len(part) != 1:
             raise RuntimeError(f"expected one part file in {parts_dir}, found {len(part)}")
         dst = jvm.org.apache.hadoop.fs.Path(target)
-        if fs.exists(dst):
-            fs.delete(dst, False)
         fs.rename(part[0], dst)
         fs.delete(src_dir, True)
 

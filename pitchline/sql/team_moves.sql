@@ -1,24 +1,22 @@
--- team_moves: Players whose price-list team changed between consecutive snapshots of a season.
-WITH valid_prices AS (
-    SELECT * FROM price_rows
+-- team_moves: Players who left a team for another between consecutive price lists of a season.
+WITH lists AS (
+    SELECT season_id, code_fpi, load_ts, max(name) AS name, list(DISTINCT team_id) AS teams
+    FROM price_rows
     WHERE NOT coalesce(role NOT IN ('G', 'D', 'M', 'A'), false)
       AND NOT coalesce(price_initial < 0, false)
       AND NOT coalesce(price_current < 0 OR price_current <> floor(price_current), false)
-),
-snapshots AS (
-    SELECT load_ts, season_id, team_id, name, code_fpi, role, price_initial, price_current
-    FROM valid_prices
-    QUALIFY row_number() OVER (
-        PARTITION BY load_ts, code_fpi
-        ORDER BY team_id DESC NULLS LAST, name DESC NULLS LAST, price_current DESC NULLS LAST,
-                 season_id DESC NULLS LAST, role DESC NULLS LAST, price_initial DESC NULLS LAST) = 1
+    GROUP BY ALL
 ),
 ordered AS (
-    SELECT season_id, code_fpi, name, team_id, load_ts,
-           lag(team_id) OVER (PARTITION BY season_id, code_fpi ORDER BY load_ts) AS from_team_id,
-           lag(load_ts) OVER (PARTITION BY season_id, code_fpi ORDER BY load_ts) AS last_seen_before
-    FROM snapshots
+    SELECT *, lag(teams) OVER w AS before, lag(load_ts) OVER w AS last_seen_before
+    FROM lists
+    WINDOW w AS (PARTITION BY season_id, code_fpi ORDER BY load_ts)
+),
+moves AS (
+    SELECT season_id, code_fpi, name,
+           list_min(list_filter(before, lambda t: NOT list_contains(teams, t))) AS from_team_id,
+           list_min(list_filter(teams, lambda t: NOT list_contains(before, t))) AS to_team_id,
+           last_seen_before, load_ts AS first_seen_after
+    FROM ordered
 )
-SELECT season_id, code_fpi, name, from_team_id, team_id AS to_team_id, last_seen_before, load_ts AS first_seen_after
-FROM ordered
-WHERE from_team_id IS NOT NULL AND from_team_id <> team_id
+SELECT * FROM moves WHERE from_team_id IS NOT NULL AND to_team_id IS NOT NULL

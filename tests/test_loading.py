@@ -7,9 +7,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pitchline.functions.columns import json_value
 from pitchline.operators import quality, staging
+from pitchline.operators.reports import team_moves
 from pitchline.operators.upsert import last_wins, upsert
-from pitchline.sources.store import OutputIsInputError, Store
+from pitchline.plans import queries
+from pitchline.sources.store import Store
+from tests.compare import normalized
 
 
 def test_upsert_inserts_and_overwrites(spark):
@@ -86,17 +90,48 @@ def test_match_rules_and_reasons(spark):
     assert staged.count() == 1 and quarantined.count() == 3
 
 
-def test_store_refuses_to_overwrite_its_input(spark, tmp_path):
+def test_store_merges_into_the_table_it_reads(spark, tmp_path):
     store = Store(spark, str(tmp_path / "wh"))
     first = store.write(spark.range(3), "t")
-    with pytest.raises(OutputIsInputError):
-        store.write(first.withColumn("id", F.col("id") + 1), "t")
+    for run in (1, 2):
+        again = Store(spark, store.root)
+        again.write(again.read("t").withColumn("id", F.col("id") + 10), "t")
+        assert sorted(r.id for r in store.read("t").collect()) == [10 * run, 10 * run + 1, 10 * run + 2]
+    assert first.count() == 3
 
 
-def test_store_refuses_tables_it_did_not_write(spark, tmp_path):
-    Store(spark, str(tmp_path / "wh")).write(spark.range(2), "t")
-    with pytest.raises(FileExistsError):
-        Store(spark, str(tmp_path / "wh")).write(spark.range(2), "t")
+def test_store_ignores_a_version_left_unfinished(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "wh"))
+    store.write(spark.range(2), "t")
+    (tmp_path / "wh" / "t" / "v000002").mkdir()
+    assert store.read("t").count() == 2
+    assert store.write(spark.range(5), "t").count() == store.read("t").count() == 5
+
+
+def test_players_listed_under_two_teams_do_not_move(spark):
+    """Made-up lists: 1 is listed twice by mistake, 2 really moves, 3 stays."""
+    rows = [(1, 1, "AAA"), (2, 1, "AAA"), (2, 1, "BBB"), (3, 1, "AAA"), (1, 2, "AAA"), (2, 2, "CCC"), (1, 3, "AAA"), (3, 3, "AAA")]
+    listings = spark.createDataFrame([("S24", code, load, "N", team) for load, code, team in rows],
+                                     "season_id string, code_fpi long, load_ts int, name string, team_id string")
+    assert [(r.code_fpi, r.from_team_id, r.to_team_id, r.last_seen_before, r.first_seen_after)
+            for r in team_moves(listings).collect()] == [(2, "AAA", "CCC", 1, 2)]
+
+
+@pytest.mark.parametrize("job", ["dm_season", "load_staging", "link_players", "ingest_calendar", "ingest_prices"])
+def test_jobs_can_run_again_in_one_folder(spark, sf001, tmp_path, job):
+    tables = {"link_players": "st_player_cross_source_mapping", "load_staging": "st_match", "ingest_calendar": "st_match_day",
+              "ingest_prices": "st_fpi_player"}
+    stored = []
+    for _ in range(3):
+        store = Store(spark, str(tmp_path / "wh"))
+        getattr(queries, job)(spark, sf001, store=store)
+        stored.append(normalized(store.read(tables.get(job, job)).collect()))
+    assert stored[0] and stored[0] == stored[1] == stored[2]
+
+
+def test_json_with_trailing_text_is_no_value(spark):
+    rows = spark.createDataFrame([('{"a": "1"}',), ('{"a": "1"}<html>',), ('{"a": ',), (None,)], "body string")
+    assert [r[0] for r in rows.select(json_value("body", "a string")["a"]).collect()] == ["1", None, None, None]
 
 
 def test_csv_report_round_trip_with_quotes_and_nulls(spark, tmp_path):

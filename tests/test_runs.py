@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from pitchline.operators import linkage
-from pitchline.plans import queries
+from pitchline.plans import ingest, queries
 from pitchline.plans.warehouse import REFRESH_ORDER, Warehouse
 from pitchline.sources.store import Store
 from tests.compare import normalized
@@ -71,3 +71,16 @@ def test_incremental_run_equals_a_full_run(spark, sf001, tmp_path):
     parsed_twice = second.read("parsed_pages_grades").count() + first.read("parsed_pages_grades").count()
     assert parsed_twice == full.read("parsed_pages_grades").count()
     assert second.read("parsed_pages_grades").count() < full.read("parsed_pages_grades").count()
+
+
+def test_a_batch_that_was_still_landing_is_read_again(spark, tmp_path):
+    """Made-up pages: batch 7 gets another page after the first run."""
+    pages = spark.createDataFrame([(1, 6), (2, 7)], "page_id long, ingest_seq long")
+    store = Store(spark, str(tmp_path / "wh"))
+    store.write(ingest.batch_sizes(pages), "ingest_progress_t")
+    later = pages.union(spark.createDataFrame([(3, 8)], pages.schema))
+    newer, earlier = ingest.newer_batches(later, store, "t")
+    assert [r.page_id for r in newer.collect()] == [3] and earlier is store
+    late = pages.union(spark.createDataFrame([(3, 7)], pages.schema))
+    newer, earlier = ingest.newer_batches(late, store, "t")
+    assert newer.count() == 3 and earlier is None
