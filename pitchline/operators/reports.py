@@ -129,16 +129,19 @@ def player_form(player_match: DataFrame, player_grade: DataFrame, match_days: Da
     )
 
 
-def coach_tenures(match_fact: DataFrame, match_days: DataFrame) -> DataFrame:
+def coach_tenures(matches: DataFrame, match_days: DataFrame) -> DataFrame:
     """Runs of consecutive matches in which one coach led a team, per season.
 
+    ``matches`` are all staged matches, a coach that could not be resolved being null. Such a match
+    ends a run, and runs of unknown coaches are left out.
+
     Each match gives one row per side; within a (season, team) the matches are numbered by
     day, and again within (season, team, coach): the difference of the two numbers is
     constant along an unbroken run (the gaps-and-islands pattern), so one grouping yields the
     runs. Windows are bounded by one team's season.
     """
     days = match_days.select("match_day_id", "season_id", "number")
-    facts = match_fact.join(days, "match_day_id", "inner")
+    facts = matches.join(days, "match_day_id", "inner")
 
     def side(own: str):
         return F.struct(F.col(f"{own}_team_id").alias("team_id"), F.col(f"{own}_coach_id").alias("coach_id"))
@@ -146,7 +149,8 @@ def coach_tenures(match_fact: DataFrame, match_days: DataFrame) -> DataFrame:
     sides = facts.select("season_id", "number", "match_day_id", F.inline(F.array(side("home"), side("away"))))
     by_team = Window.partitionBy("season_id", "team_id").orderBy("number", "match_day_id")
     by_coach = Window.partitionBy("season_id", "team_id", "coach_id").orderBy("number", "match_day_id")
-    runs = sides.withColumn("_run", F.row_number().over(by_team) - F.row_number().over(by_coach))
+    runs = sides.withColumn("_run", F.row_number().over(by_team) - F.row_number().over(by_coach)).filter(
+        F.col("coach_id").isNotNull())
     grouped = runs.groupBy("season_id", "team_id", "coach_id", "_run").agg(
         F.min(F.struct("number", "match_day_id")).alias("_first"),
         F.max(F.struct("number", "match_day_id")).alias("_last"),

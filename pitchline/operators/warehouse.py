@@ -121,10 +121,11 @@ def _resolve_coach(side: str, coach_dim: DataFrame) -> DataFrame:
     )
 
 
-def ft_match(matches: DataFrame, coach_dim: DataFrame) -> DataFrame:
-    """Match fact: both coach ids resolved by (name, surname); unresolved matches drop out."""
-    joined = matches.join(_resolve_coach("home", coach_dim), ["home_coach_name", "home_coach_surname"]).join(
-        _resolve_coach("away", coach_dim), ["away_coach_name", "away_coach_surname"]
+def ft_match(matches: DataFrame, coach_dim: DataFrame, how: str = "inner") -> DataFrame:
+    """Match fact: both coach ids resolved by (name, surname); unresolved matches drop out, or
+    with ``how="left"`` stay without the id."""
+    joined = matches.join(_resolve_coach("home", coach_dim), ["home_coach_name", "home_coach_surname"], how).join(
+        _resolve_coach("away", coach_dim), ["away_coach_name", "away_coach_surname"], how
     )
     return joined.select(
         "match_day_id", "home_team_id", "away_team_id", "home_coach_id", "away_coach_id",

@@ -380,7 +380,7 @@ def player_form(spark: SparkSession, tables_dir: str, series: str = "FPI", windo
 def coach_tenures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive matches in which one coach led a team, per season."""
     w = Warehouse(spark, tables_dir)
-    return reports.coach_tenures(w.ft_match, w.match_days)
+    return reports.coach_tenures(warehouse.ft_match(w.matches, w.coaches, "left"), w.match_days)
 
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:

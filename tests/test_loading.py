@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchline.functions.columns import json_value
 from pitchline.operators import quality, staging
-from pitchline.operators.reports import team_moves
+from pitchline.operators.reports import coach_tenures, team_moves
 from pitchline.operators.upsert import last_wins, upsert
 from pitchline.plans import queries
 from pitchline.sources.store import Store
@@ -117,6 +117,15 @@ def test_players_listed_under_two_teams_do_not_move(spark):
             for r in team_moves(listings).collect()] == [(2, "AAA", "CCC", 1, 2)]
 
 
+def test_a_match_under_an_unknown_coach_ends_a_tenure(spark):
+    """Made-up season of one team: coach X, X, unknown, X."""
+    days = spark.createDataFrame([(f"S24M0{n}", "S24", n) for n in range(1, 5)], "match_day_id string, season_id string, number int")
+    matches = spark.createDataFrame([(f"S24M0{n}", "AAA", f"B{n}B", None if n == 3 else "X", f"Y{n}") for n in range(1, 5)],
+                                    "match_day_id string, home_team_id string, away_team_id string, home_coach_id string, away_coach_id string")
+    runs = coach_tenures(matches, days).filter("team_id = 'AAA'").collect()
+    assert sorted((r.first_match_day_id, r.last_match_day_id, r.matches) for r in runs) == [("S24M01", "S24M02", 2), ("S24M04", "S24M04", 1)]
+
+
 @pytest.mark.parametrize("job", ["dm_season", "load_staging", "link_players", "ingest_calendar", "ingest_prices"])
 def test_jobs_can_run_again_in_one_folder(spark, sf001, tmp_path, job):
     tables = {"link_players": "st_player_cross_source_mapping", "load_staging": "st_match", "ingest_calendar": "st_match_day",
