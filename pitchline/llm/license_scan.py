@@ -25,13 +25,14 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-#: Characters that part terms, and words too common to tell a notice by.
+#: Characters that part terms, and words too common to count as terms.
 _MARKS = "\t\r,;:()\"/*#"
 _COMMON = "a an and by for in is of on or that the this to under use with".split()
 
 
 def _terms(text: str) -> list[str]:
-    return (text.lower().translate(dict.fromkeys(map(ord, _MARKS), " ")) + " ").replace(". ", " ").split()
+    plain = (text.lower().translate(dict.fromkeys(map(ord, _MARKS), " ")) + " ").replace(". ", " ")
+    return [t for t in plain.split() if t not in _COMMON]
 
 
 def scan_licenses(files: DataFrame, templates: Mapping[str, str] = NOTICES, least: float = 0.6) -> DataFrame:
@@ -77,10 +78,10 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str] = NOTICES, leas
 def _telling(own: Mapping[str, float], least: float) -> set[str]:
     """Terms of a template of which every line that matches it holds one.
 
-    All others together stay below the score asked for. Common and short terms are left out first.
+    All others together stay below the score asked for. Short terms, which other texts have more often, are left out first.
     """
     room = least**2 * sum(v * v for v in own.values())
-    left = sorted(own, key=lambda t: (t not in _COMMON, len(t), t))
+    left = sorted(own, key=lambda t: (len(t), t))
     while left and (room := room - own[left[0]] ** 2) > 0:
         left.pop(0)
     return set(left)
@@ -107,7 +108,7 @@ def _best_notices(files: DataFrame, templates: Mapping[str, str], least: float)
         lines.filter(may_match)
         .withColumn("number", F.xxhash64("line"))
         .select("path", "number", F.explode(F.split("line", " ")).alias("term"))
-        .filter("term <> ''")
+        .filter(~F.col("term").isin("", *_COMMON))
         .groupBy("path", "number", "term")
         .agg(F.count("*").alias("times"))
     )

@@ -29,7 +29,7 @@ from pitchline.llm.word_hashes import hashed_words, mix, shingles
 
 MISSED_AT_THRESHOLD = 2e-5
 MOST_CHUNKS = 16
-SKETCH = 512
+SKETCH = 1024
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
