@@ -187,7 +187,8 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
 
     With all shingles ordered from rare to frequent, sets above the threshold share one of the first
     ``n - percent % of n + 1`` of each. Shingles of one document alone only take up places there, and
-    bound what the document can share with any other. Sketches of ``SKETCH`` one-bit MinHash symbols keep pairs
+    bound what the document can share with any other. The first shingle that two sets share also bounds what they
+    have in common, since nothing before it counts. Sketches of ``SKETCH`` one-bit MinHash symbols keep pairs
     apart that share much less than asked for.
     """
     n = F.size("items")
@@ -199,12 +200,12 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("doc", "part", "n")
         .agg(F.array_sort(F.collect_list(F.struct("docs", "item"))).alias("shared"))
         .filter(first > 0)
-        .select("doc", "part", "n", F.size("shared").alias("s"), F.explode(F.slice("shared", F.lit(1), first.cast("int"))["item"]).alias("item"))
+        .select("doc", "part", "n", F.size("shared").alias("s"), F.posexplode(F.slice("shared", F.lit(1), first.cast("int"))["item"]).alias("place", "item"))
     )
     rows = saved(_apart(rare, ["item"]).join(sets.select("doc", "sketch"), "doc"))
     x, y = rows.filter("part <> main").alias("x"), rows.alias("y")
     once = (F.col("y.part") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))
-    most = F.least("x.s", "y.s")
+    most = F.least(F.col("x.s") - F.col("x.place"), F.col("y.s") - F.col("y.place"))
     enough = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
     met = (F.col("x.item") == F.col("y.item")) & (F.col("x.part") != F.col("y.part")) & once & enough & _near("sketch", SKETCH // 64, 1, percent)
     return saved(x.join(y, met).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
