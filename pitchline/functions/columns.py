@@ -123,10 +123,14 @@ def player_code_from_url(url: Column | str) -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
 
 
+def is_one_json_value(body: Column | str) -> Column:
+    """Whether a text is exactly one JSON value, with nothing after it."""
+    return F.json_array_length(F.concat(F.lit("["), col(body), F.lit("]"))) == 1
+
+
 def json_value(body: Column | str, schema: str) -> Column:
     """A JSON text's value; NULL unless the text is one whole value (``from_json`` stops at its end)."""
-    whole = F.json_array_length(F.concat(F.lit("["), col(body), F.lit("]"))) == 1
-    return F.when(whole, F.from_json(col(body), schema))
+    return F.when(is_one_json_value(body), F.from_json(col(body), schema))
 
 
 def decimal_comma(x: Column | str) -> Column:

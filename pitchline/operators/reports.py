@@ -429,3 +429,32 @@ def roster_changes(rosters: DataFrame, season: DataFrame) -> DataFrame:
         F.when(F.col("_in1") == 1, "joined").otherwise("left").alias("change"),
         F.col("_r.name").alias("name"), F.col("_r.team_id").alias("team_id"), F.col("_r.value").alias("value"),
     )
+
+
+def forecast_grades(player_match: DataFrame, player_grade: DataFrame, match_days: DataFrame, seasons: DataFrame,
+                    year: int, series: str, weight: float = 5.0) -> DataFrame:
+    """Forecast the fanta grade of every appearance of a season from earlier match days alone.
+
+    The forecast is the mean of the player's own earlier appearances, drawn towards the mean of all players as if
+    ``weight`` further appearances had had it. Appearances before which nobody played are left out.
+    """
+    days = match_days.join(seasons.select("season_id", "year_start"), "season_id").filter(F.col("year_start") <= year)
+    played = (
+        player_match.select("match_day_id", "player_id", "team_id", "fanta_bonus_total")
+        .join(player_grade.filter(F.col("data_source_id") == series), ["match_day_id", "player_id", "team_id"])
+        .join(days.select("match_day_id", "year_start", (F.col("year_start") * 100 + F.col("number")).alias("day")), "match_day_id")
+        .withColumn("actual", F.col("grade") + F.col("fanta_bonus_total"))
+    )
+    # One row per match day, so this window stays small however many players there are.
+    earlier = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    usual = played.groupBy("day").agg(F.sum("actual").alias("total"), F.count("actual").alias("n")).select(
+        "day", (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("usual")).filter("usual is not null")
+    own = Window.partitionBy("player_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    total, count = F.coalesce(F.sum("actual").over(own), F.lit(0.0)), F.count("actual").over(own)
+    return (
+        played.select("*", total.alias("own_total"), count.alias("own_count"))
+        .filter(F.col("year_start") == year)
+        .join(usual, "day")
+        .select("match_day_id", "player_id", "team_id",
+                ((F.col("own_total") + weight * F.col("usual")) / (F.col("own_count") + weight)).alias("forecast"), "actual")
+    )

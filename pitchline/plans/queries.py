@@ -12,11 +12,12 @@ seasons from 2015, 20 teams and 240 players per complete day, and so on).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import gaps, linkage, quality, reports, staging, warehouse
+from pitchline.operators import gaps, linkage, match_goals, quality, reports, staging, warehouse
 from pitchline.operators.refresh_log import log_refresh as append_log_rows
 from pitchline.operators.refresh_log import ntz_literal, refresh_rows
 from pitchline.operators.refresh_log import table_freshness as freshness_of
@@ -78,22 +79,36 @@ def apply_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.apply_overrides(t.landed_pages, t.match_fixes)
 
 
-def keep_until_bad_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every landed page: whether its extractor finds it invalid, and whether the load keeps it."""
+def _page_verdicts(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
+    """Every landed page with the error that its ingest job finds in it; written once, without page bodies."""
     t = Tables(spark, tables_dir)
     landed = t.landed_pages
     page_tables = [
         extract.home_pages(landed),
-        extract.season_pages(landed),
-        extract.match_pages(landed, t.match_fixes)[0],
-        extract.price_pages(landed),
-        extract.grade_pages(landed),
-        extract.roster_pages(landed),
+        extract.season_pages(landed, strict=True),
+        extract.match_pages(landed, t.match_fixes, strict=True)[0],
+        extract.price_pages(landed, strict=True),
+        extract.staged_grade_pages(landed),
+        extract.roster_pages(landed, strict=True),
     ]
-    pages = page_tables[0].transform(extract.page_errors)
-    for p in page_tables[1:]:
-        pages = pages.unionByName(extract.page_errors(p))
-    return quality.keep_until_bad_page(pages)
+    return store.write(reduce(DataFrame.unionByName, map(extract.page_errors, page_tables)), "page_verdicts")
+
+
+def keep_until_bad_page(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """For every landed page: whether its ingest job finds it invalid, and whether the load keeps it."""
+    return quality.keep_until_bad_page(_page_verdicts(spark, tables_dir, _store(spark, store)))
+
+
+def invalid_pages(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Landed pages that cannot be loaded, with the reason; they are kept with their bodies for repair.
+
+    ``unreadable`` pages are no JSON or have no season list, ``empty`` ones have no player to load, all others hold a
+    ``bad_value``.
+    """
+    s = _store(spark, store)
+    found = _page_verdicts(spark, tables_dir, s).filter("invalid").select("page_id", "error")
+    kept = s.write(Tables(spark, tables_dir).landed_pages.join(found, "page_id"), "invalid_pages")
+    return kept.select("page_id", "feed", "ingest_seq", "season_id", "match_day_id", extract.invalid_reason().alias("reason"))
 
 
 # --------------------------------------------------------------------------- ingest jobs
@@ -425,6 +440,30 @@ def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.league_table(w.matches, w.match_days)
 
 
+def late_goals(spark: SparkSession, tables_dir: str, from_minute: int = 76) -> DataFrame:
+    """Per season and team, late goals and the points they won or cost."""
+    w = Warehouse(spark, tables_dir)
+    return match_goals.late_goals(w.matches, w.tables.event_rows, from_minute)
+
+
+def half_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and team, the record in first and in second halves."""
+    w = Warehouse(spark, tables_dir)
+    return match_goals.half_form(w.matches, w.tables.event_rows)
+
+
+def reconcile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sides of completed matches whose score differs from the goals credited to players."""
+    w = Warehouse(spark, tables_dir)
+    return match_goals.reconcile_scores(w.matches, w.player_match)
+
+
+def forecast_grades(spark: SparkSession, tables_dir: str, year: int = 2024, series: str = "FPI") -> DataFrame:
+    """Each appearance of a season with the fanta grade that earlier match days let expect."""
+    w = Warehouse(spark, tables_dir)
+    return reports.forecast_grades(w.player_match, w.player_grade, w.match_days, w.seasons, year, series)
+
+
 def team_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players whose price-list team changed between consecutive snapshots of a season."""
     return reports.team_moves(quality.keep_valid(Tables(spark, tables_dir).price_rows, quality.price_rules()))

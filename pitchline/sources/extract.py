@@ -16,6 +16,7 @@ of ``html_pages`` inside ``mapInArrow``, which emit raw texts; typing happens he
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from pitchline.functions.columns import (
     DAY_STATUS_MAP,
+    MATCH_DAY_ID_PATTERN,
     MATCH_STATUS_MAP,
     collapse_whitespace,
     decimal_comma,
+    is_one_json_value,
     json_value,
     map_lookup,
     minutes_played,
@@ -33,7 +36,7 @@ from pitchline.functions.columns import (
     role_code,
     title_case,
 )
-from pitchline.operators.quality import match_rules
+from pitchline.operators.quality import COUNTERS, FLAGS, GRADE_COLUMNS, match_rules
 from pitchline.operators.staging import MATCH_COLUMNS
 from pitchline.sources import html_pages
 
@@ -192,9 +195,22 @@ FLAG_FIELDS = list(html_pages.FLAG_MARKERS)
 GRADE_FIELDS = ["team_name", "name", "href", "role", *GRADE_TEXTS, *COUNTER_FIELDS, *FLAG_FIELDS]
 
 
-def grade_pages(landed: DataFrame) -> DataFrame:
-    """Grades pages with typed raw player entries (grade texts kept as written)."""
+def grade_pages(landed: DataFrame, strict: bool = False) -> DataFrame:
+    """Grades pages with typed raw player entries (grade texts kept as written).
+
+    A page is invalid with an unknown role; ``strict`` adds player codes, grades and counters that are no numbers.
+    """
     parsed = _read_html(feed_pages(landed, "grades"), html_pages.read_grades_page, GRADE_FIELDS)
+    if strict:
+        def no_number(e: Column) -> Column:
+            texts = [(e[t], decimal_comma(e[t])) for t in GRADE_TEXTS] + [(e[c], F.trim(e[c]).try_cast("int")) for c in COUNTER_FIELDS]
+            return reduce(Column.__or__, [text.isNotNull() & number.isNull() for text, number in texts])
+
+        parsed = _with_error(parsed, [
+            (F.exists("entries", lambda e: role_code(e["role"]).isNull()), "unknown role"),
+            (F.exists("entries", lambda e: player_code_from_url(e["href"]).isNull()), "missing player code"),
+            (F.exists("entries", no_number), "grade or counter is no number"),
+        ])
     typed = parsed.withColumn("entries", F.transform("entries", lambda e: F.struct(
         collapse_whitespace(e["team_name"]).alias("team_name"),
         collapse_whitespace(e["name"]).alias("name"),
@@ -265,8 +281,11 @@ STAGED_GRADE_FIELDS = [
 
 
 def staged_grade_pages(landed: DataFrame) -> DataFrame:
-    """Grades pages with entries in the staged table's form; a page with no row left is invalid."""
-    pages = grade_pages(landed)
+    """Grades pages with entries in the staged table's form.
+
+    A page with no row left, or with one that breaks a rule of the staged table, is invalid.
+    """
+    pages = grade_pages(landed, strict=True)
 
     def staged(e: Column) -> Column:
         imputed = imputed_grades(e)
@@ -274,7 +293,17 @@ def staged_grade_pages(landed: DataFrame) -> DataFrame:
 
     staged_pages = pages.withColumn(
         "entries", F.filter(F.transform("entries", staged), lambda e: e["italia_grade"].isNotNull()))
-    return _with_error(staged_pages, [(F.size("entries") == 0, "no graded player")])
+
+    def breaks_rule(e: Column) -> Column:
+        broken = [e[c].isNull() for c in STAGED_GRADE_FIELDS]
+        broken += [~e[c].between(0, 10) for c in GRADE_COLUMNS] + [e[c] < 0 for c in COUNTERS] + [~e[c].isin(0, 1) for c in FLAGS]
+        return F.coalesce(reduce(Column.__or__, broken), F.lit(False))
+
+    return _with_error(staged_pages, [
+        (F.size("entries") == 0, "no graded player"),
+        (~F.coalesce(F.col("match_day_id").rlike(MATCH_DAY_ID_PATTERN), F.lit(False)), "no match day"),
+        (F.exists("entries", breaks_rule), "entry breaks a table rule"),
+    ])
 
 
 # --------------------------------------------------------------------------- JSON pages
@@ -488,3 +517,12 @@ def extract_roster_values(landed: DataFrame) -> DataFrame:
 def page_errors(pages: DataFrame) -> DataFrame:
     """The page-level view every extractor shares: (page_id, ingest_seq, feed, invalid, error)."""
     return pages.select("page_id", "ingest_seq", "feed", F.col("error").isNotNull().alias("invalid"), "error")
+
+
+def invalid_reason() -> Column:
+    """Why a page with an ``error`` cannot be loaded, in one word, from its ``feed``, ``body`` and ``error``."""
+    whole = F.coalesce(is_one_json_value("body"), F.lit(False))
+    unreadable = (F.col("feed").isin("season", "match_day", "roster") & ~whole) | (F.col("error") == "no season selector")
+    return (F.when(unreadable, "unreadable")
+            .when(F.col("error").isin("no player rows", "no graded player"), "empty")
+            .otherwise("bad_value"))

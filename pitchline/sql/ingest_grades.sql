@@ -81,8 +81,10 @@ imputed AS (
 ),
 verdict AS (
     SELECT g.page_id, g.ingest_seq,
-           coalesce(bool_or(i.role IS NULL), false)
-           OR coalesce(count(*) FILTER (WHERE i.italia_grade IS NOT NULL), 0) = 0 AS invalid
+           coalesce(count(*) FILTER (WHERE i.italia_grade IS NOT NULL), 0) = 0
+           OR coalesce(bool_or(i.role IS NULL OR i.code_fpi IS NULL), false)
+           OR coalesce(bool_or((i.fpi_grade_text IS NOT NULL AND TRY_CAST(replace(i.fpi_grade_text, ',', '.') AS DOUBLE) IS NULL) OR (i.fpi_fanta_text IS NOT NULL AND TRY_CAST(replace(i.fpi_fanta_text, ',', '.') AS DOUBLE) IS NULL) OR (i.ita_grade_text IS NOT NULL AND TRY_CAST(replace(i.ita_grade_text, ',', '.') AS DOUBLE) IS NULL) OR (i.ita_fanta_text IS NOT NULL AND TRY_CAST(replace(i.ita_fanta_text, ',', '.') AS DOUBLE) IS NULL) OR (i.st_grade_text IS NOT NULL AND TRY_CAST(replace(i.st_grade_text, ',', '.') AS DOUBLE) IS NULL) OR (i.st_fanta_text IS NOT NULL AND TRY_CAST(replace(i.st_fanta_text, ',', '.') AS DOUBLE) IS NULL)), false)
+           OR coalesce(bool_or(i.italia_grade IS NOT NULL AND (i.goals_scored IS NULL OR i.goals_scored < 0 OR i.goals_conceded IS NULL OR i.goals_conceded < 0 OR i.own_goals IS NULL OR i.own_goals < 0 OR i.penalties_scored IS NULL OR i.penalties_scored < 0 OR i.penalties_missed IS NULL OR i.penalties_missed < 0 OR i.penalties_saved IS NULL OR i.penalties_saved < 0 OR i.assists IS NULL OR i.assists < 0 OR i.fantacalcio_punto_it_grade NOT BETWEEN 0 AND 10 OR i.italia_grade NOT BETWEEN 0 AND 10 OR i.statistical_grade NOT BETWEEN 0 AND 10 OR i.team_name IS NULL OR i.name IS NULL OR NOT coalesce(regexp_full_match(i.match_day_id, 'S[0-9]{2}M[0-9]{2}'), false))), false) AS invalid
     FROM grade_pages g LEFT JOIN imputed i ON g.page_id = i.page_id
     GROUP BY g.page_id, g.ingest_seq
 ),

@@ -1,4 +1,4 @@
--- keep_until_bad_page: Each landed page's validity under its feed's extractor rules, and whether its load batch keeps it.
+-- keep_until_bad_page: Each landed page's validity under its feed's ingest rules, and whether its load batch keeps it.
 WITH home_pages AS (
     SELECT page_id, ingest_seq, body,
            regexp_matches(body, '<select[^>]*class="hm-select"[^>]*name="season"[^>]*>') AS has_select,
@@ -124,6 +124,11 @@ cleaned AS (
            CASE WHEN TRY_CAST(trim(split_part(coalesce(x_minutes_played, json_extract_string(entry, '$.minutes_played')), '''', 1)) AS INTEGER) + 1 <= 120 THEN TRY_CAST(trim(split_part(coalesce(x_minutes_played, json_extract_string(entry, '$.minutes_played')), '''', 1)) AS INTEGER) + 1 END AS duration_minutes
     FROM patched
 ),
+entry_checks AS (
+    SELECT page_id, bool_or(status IS NULL) AS bad_status,
+           bool_or(coalesce(NOT regexp_full_match(match_day_id, 'S[0-9]{2}M[0-9]{2}'), false) OR coalesce(duration_minutes NOT BETWEEN 0 AND 120, false) OR coalesce(home_goals < 0 OR home_penalty_goals < 0 OR away_goals < 0 OR away_penalty_goals < 0, false) OR coalesce(status NOT IN ('completed', 'ongoing', 'upcoming'), false) OR coalesce(length(home_team_id) <> 3 OR length(away_team_id) <> 3, false) OR coalesce(NOT regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'), false) OR coalesce(time_zone <> 'UTC+2', false) OR coalesce(match_day_id IS NULL OR match_code_serie_a_api IS NULL OR home_team_id IS NULL OR home_team_name IS NULL OR home_goals IS NULL OR home_penalty_goals IS NULL OR home_schema IS NULL OR home_coach_code_serie_a_api IS NULL OR home_coach_surname IS NULL OR away_team_id IS NULL OR away_team_name IS NULL OR away_goals IS NULL OR away_penalty_goals IS NULL OR away_schema IS NULL OR away_coach_code_serie_a_api IS NULL OR away_coach_surname IS NULL OR status IS NULL OR date IS NULL OR time IS NULL OR time_zone IS NULL, false)) AS bad_rule
+    FROM cleaned GROUP BY page_id
+),
 price_pages AS (
     SELECT page_id, ingest_seq, feed, load_ts, season_id,
            regexp_extract_all(body, '<tr class="player-row">.*?</tr>') AS row_html
@@ -216,6 +221,39 @@ parsed AS (
            CASE WHEN contains(tr, 'Icona sostituito') THEN 1 ELSE 0 END AS subbed_out
     FROM player_rows
 ),
+numbers AS (
+    SELECT *, CASE WHEN NOT coalesce(fpi_grade_text IN ('55', '56'), false) THEN TRY_CAST(replace(fpi_grade_text, ',', '.') AS DOUBLE) END AS fpi_g,
+           CASE WHEN NOT coalesce(fpi_grade_text IN ('55', '56'), false) THEN TRY_CAST(replace(fpi_fanta_text, ',', '.') AS DOUBLE) END AS fpi_f,
+           CASE WHEN NOT coalesce(ita_grade_text IN ('55', '56'), false) THEN TRY_CAST(replace(ita_grade_text, ',', '.') AS DOUBLE) END AS ita_g,
+           CASE WHEN NOT coalesce(ita_grade_text IN ('55', '56'), false) THEN TRY_CAST(replace(ita_fanta_text, ',', '.') AS DOUBLE) END AS ita_f,
+           CASE WHEN NOT coalesce(st_grade_text IN ('55', '56'), false) THEN TRY_CAST(replace(st_grade_text, ',', '.') AS DOUBLE) END AS st_g,
+           CASE WHEN NOT coalesce(st_grade_text IN ('55', '56'), false) THEN TRY_CAST(replace(st_fanta_text, ',', '.') AS DOUBLE) END AS st_f
+    FROM parsed
+),
+ita_filled AS (
+    SELECT *, CASE WHEN ita_f IS NULL OR ita_f = 0 THEN ita_g ELSE ita_f END AS ita_f2
+    FROM numbers
+),
+imputed AS (
+    SELECT *,
+           CASE WHEN fpi_g IS NULL OR fpi_g = 0 THEN ita_g ELSE fpi_g END AS fantacalcio_punto_it_grade,
+           CASE WHEN fpi_f IS NULL OR fpi_f = 0 THEN ita_f2 ELSE fpi_f END AS fantacalcio_punto_it_fanta_grade,
+           ita_g AS italia_grade,
+           ita_f2 AS italia_fanta_grade,
+           CASE WHEN st_g IS NULL OR st_g = 0 THEN ita_g ELSE st_g END AS statistical_grade,
+           CASE WHEN st_f IS NULL OR st_f = 0 THEN ita_f2 ELSE st_f END AS statistical_fanta_grade,
+           open_play_goals + penalties_scored AS goals_scored
+    FROM ita_filled
+),
+grade_verdict AS (
+    SELECT g.page_id, g.ingest_seq,
+           coalesce(count(*) FILTER (WHERE i.italia_grade IS NOT NULL), 0) = 0
+           OR coalesce(bool_or(i.role IS NULL OR i.code_fpi IS NULL), false)
+           OR coalesce(bool_or((i.fpi_grade_text IS NOT NULL AND TRY_CAST(replace(i.fpi_grade_text, ',', '.') AS DOUBLE) IS NULL) OR (i.fpi_fanta_text IS NOT NULL AND TRY_CAST(replace(i.fpi_fanta_text, ',', '.') AS DOUBLE) IS NULL) OR (i.ita_grade_text IS NOT NULL AND TRY_CAST(replace(i.ita_grade_text, ',', '.') AS DOUBLE) IS NULL) OR (i.ita_fanta_text IS NOT NULL AND TRY_CAST(replace(i.ita_fanta_text, ',', '.') AS DOUBLE) IS NULL) OR (i.st_grade_text IS NOT NULL AND TRY_CAST(replace(i.st_grade_text, ',', '.') AS DOUBLE) IS NULL) OR (i.st_fanta_text IS NOT NULL AND TRY_CAST(replace(i.st_fanta_text, ',', '.') AS DOUBLE) IS NULL)), false)
+           OR coalesce(bool_or(i.italia_grade IS NOT NULL AND (i.goals_scored IS NULL OR i.goals_scored < 0 OR i.goals_conceded IS NULL OR i.goals_conceded < 0 OR i.own_goals IS NULL OR i.own_goals < 0 OR i.penalties_scored IS NULL OR i.penalties_scored < 0 OR i.penalties_missed IS NULL OR i.penalties_missed < 0 OR i.penalties_saved IS NULL OR i.penalties_saved < 0 OR i.assists IS NULL OR i.assists < 0 OR i.fantacalcio_punto_it_grade NOT BETWEEN 0 AND 10 OR i.italia_grade NOT BETWEEN 0 AND 10 OR i.statistical_grade NOT BETWEEN 0 AND 10 OR i.team_name IS NULL OR i.name IS NULL OR NOT coalesce(regexp_full_match(i.match_day_id, 'S[0-9]{2}M[0-9]{2}'), false))), false) AS invalid
+    FROM grade_pages g LEFT JOIN imputed i ON g.page_id = i.page_id
+    GROUP BY g.page_id, g.ingest_seq
+),
 roster_pages AS (
     SELECT page_id, load_ts, season_id, body
     FROM landed_pages
@@ -249,21 +287,21 @@ verdicts AS (
     FROM home_pages h
     UNION ALL
     SELECT page_id, ingest_seq, 'season',
-           NOT readable OR bad_status OR bad_field OR season_year_start IS NULL
+           NOT readable OR bad_status OR bad_field OR bad_number OR season_year_start IS NULL
     FROM season_pages
     UNION ALL
     SELECT m.page_id, m.ingest_seq, 'match_day',
-           NOT m.readable OR m.page_id IN (SELECT page_id FROM cleaned WHERE status IS NULL)
+           NOT m.readable OR m.page_id IN (SELECT page_id FROM entry_checks WHERE bad_status OR bad_rule)
     FROM match_json m
     UNION ALL
-    SELECT page_id, ingest_seq, 'prices', no_rows OR bad_role OR bad_number
+    SELECT page_id, ingest_seq, 'prices', no_rows OR bad_role OR bad_number OR bad_strict
     FROM price_checks
     UNION ALL
-    SELECT g.page_id, g.ingest_seq, 'grades', g.page_id IN (SELECT page_id FROM parsed WHERE role IS NULL)
-    FROM grade_pages g
+    SELECT page_id, ingest_seq, 'grades', invalid FROM grade_verdict
     UNION ALL
     SELECT r.page_id, r.ingest_seq, 'roster',
-           NOT r.readable OR r.page_id IN (SELECT page_id FROM roster_typed WHERE role IS NULL)
+           NOT r.readable OR r.page_id IN (SELECT page_id FROM roster_typed
+               WHERE role IS NULL OR code_fm IS NULL OR NOT coalesce(value > 0, false) OR team_id IS NULL)
     FROM roster_all r
 ),
 first_bad AS (

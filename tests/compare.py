@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["landed_pages", "calendar_rows", "match_rows", "grade_rows", "price_rows", "roster_rows",
+TABLES = ["landed_pages", "calendar_rows", "match_rows", "event_rows", "grade_rows", "price_rows", "roster_rows",
           "bonus_weights", "match_fixes", "refresh_log"]
 
 

@@ -131,3 +131,25 @@ def test_roster_pages(spark):
     ])
     got = [tuple(r)[4:] for r in extract.extract_roster_values(landed).orderBy("position").collect()]
     assert got == [("INT", 5, "Rossi", "G", 3), ("MIL", 6, "Bianchi", "A", 9)]
+
+
+def test_a_bad_value_makes_a_grades_page_invalid(spark):
+    # Made-up pages: each has one good player and one with a single fault.
+    six = [("6", "6")] * 3
+    good = pages.grade_row("d", 1, "Good", six)
+    faults = {
+        2: pages.grade_row("x", 2, "Role", six),
+        3: pages.grade_row("d", None, "Code", [("55", "55")] * 3),
+        4: pages.grade_row("d", 2, "Grade", [("six", "6"), ("6", "6"), ("6", "6")]),
+        5: pages.grade_row("d", 2, "Counter", [("55", "55")] * 3, {"Assist": "two"}),
+        6: pages.grade_row("d", 2, "Range", [("11", "6"), ("6", "6"), ("6", "6")]),
+        7: pages.grade_row("d", 2, "Negative", six, {"Assist": -1}),
+    }
+    bodies = {1: [good, pages.grade_row("all", None, "Coach", six)], 8: [pages.grade_row("d", 2, "Void", [("55", "55")] * 3)]}
+    bodies |= {n: [good, row] for n, row in faults.items()}
+    landed = pages.landed(spark, [
+        {"page_id": n, "feed": "grades", "match_day_id": "S23M01", "load_ts": TS, "ingest_seq": n,
+         "body": pages.grades_page([("Alfa", rows)])} for n, rows in bodies.items()])
+    found = extract.staged_grade_pages(landed).join(landed.select("page_id", "body"), "page_id").filter("error is not null")
+    reasons = {r.page_id: r.reason for r in found.select("page_id", extract.invalid_reason().alias("reason")).collect()}
+    assert reasons == dict.fromkeys(faults, "bad_value") | {8: "empty"}
