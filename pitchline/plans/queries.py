@@ -17,12 +17,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import gaps, linkage, match_goals, quality, reports, staging, warehouse
+from pitchline.operators import gaps, linkage, match_goals, quality, reports, squad, staging, warehouse
 from pitchline.operators.refresh_log import log_refresh as append_log_rows
 from pitchline.operators.refresh_log import ntz_literal, refresh_rows
 from pitchline.operators.refresh_log import table_freshness as freshness_of
 from pitchline.plans import ingest as ingest_jobs
-from pitchline.plans.warehouse import Warehouse
+from pitchline.plans.scheduled_loads import scheduled_loads
+from pitchline.plans.warehouse import Warehouse, with_sources
 from pitchline.sources import extract
 from pitchline.sources.store import Store
 from pitchline.sources.tables import Tables
@@ -30,6 +31,9 @@ from pitchline.sources.tables import Tables
 # The run time the refresh log records when none is given.
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 1, 12, 0, 0)
 
+# When the earlier scheduled loads of a warehouse ended.
+DEFAULT_RUN_ENDS = (dt.datetime(2024, 6, 30), dt.datetime(2024, 10, 15), dt.datetime(2024, 12, 20))
+
 
 def _store(spark: SparkSession, store: Store | None) -> Store:
     return store if store is not None else Store(spark)
@@ -534,6 +538,11 @@ def auction_sheet(spark: SparkSession, tables_dir: str, year: int = 2023, series
     return Warehouse(spark, tables_dir).auction_sheet(year, series)
 
 
+def auction_squad(spark: SparkSession, tables_dir: str, budget: int = 250) -> DataFrame:
+    """The full squad of the auction sheet with the most points of last season that the budget buys."""
+    return squad.auction_squad(Warehouse(spark, tables_dir).auction_sheet(), budget)
+
+
 def export_auction_sheet(spark: SparkSession, tables_dir: str, store: Store | None = None,
                          year: int = 2023, series: str = "FPI") -> DataFrame:
     """The auction sheet written as auction_sheet.csv with a header; returns the file read back."""
@@ -568,6 +577,26 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, tables: list[str] |
     return Warehouse(spark, tables_dir).refresh(_store(spark, store), tables, run_time)
 
 
+def refresh_with_upstream(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = ("ft_match", "ft_player_role"),
+                          store: Store | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Refresh the chosen tables and everything that they are built from, each once and after its sources.
+
+    Returns one row per refreshed table: its position in the order of refresh and its rows.
+    """
+    order = with_sources(list(tables))
+    log = Warehouse(spark, tables_dir).refresh(_store(spark, store), order, run_time)
+    position = F.array_position(F.array(*map(F.lit, order)), F.col("table_name")).cast("int")
+    return log.select("table_name", position.alias("position"), "rows_number")
+
+
+def incremental_update(spark: SparkSession, tables_dir: str, store: Store | None = None,
+                       run_ends: tuple[dt.datetime, ...] = DEFAULT_RUN_ENDS,
+                       run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Scheduled loads one after another in one warehouse, each on newly landed pages: what every run changed."""
+    t = Tables(spark, tables_dir)
+    return scheduled_loads(t.landed_pages, t.match_fixes, _store(spark, store), list(run_ends), run_time)
+
+
 def update_warehouse(spark: SparkSession, tables_dir: str, store: Store | None = None,
                      run_time: dt.datetime = DEFAULT_RUN_TIME, previous: Store | None = None) -> DataFrame:
     """One scheduled run from landed pages: ingest every feed to staging, rebuild the warehouse

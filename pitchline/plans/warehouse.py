@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import gaps, linkage, reports, staging, warehouse
-from pitchline.operators.refresh_log import refresh_rows
+from pitchline.operators.refresh_log import WAREHOUSE_TABLES, refresh_rows
 from pitchline.sources.store import Store, checkpoint_root
 from pitchline.sources.tables import Tables
 
@@ -180,6 +180,11 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A warehouse table by its stored name."""
         return {
+            "st_match_day": lambda: self.days,
+            "st_match": lambda: self.matches,
+            "st_fpi_player_match": lambda: self.grades,
+            "st_fpi_player": lambda: self.snapshots,
+            "st_fm_player": lambda: self.rosters,
             "dm_season": lambda: self.seasons,
             "dm_match_day": lambda: self.match_days,
             "dm_team": lambda: self.teams,
@@ -195,14 +200,14 @@ class Warehouse:
 
     def refresh(self, store: Store, tables: list[str] | None = None,
                 run_time: dt.datetime | None = None) -> DataFrame:
-        """Write the chosen warehouse tables (all by default) in dependency order and log each.
+        """Write the chosen tables (by default all but the staged ones) in dependency order and log each.
 
         Each written table replaces its lazy plan, so tables that depend on it read the
         written files. Returns one row per written table with its row count.
         """
         run_time = run_time or dt.datetime.now().replace(microsecond=0)
-        chosen = [t for t in REFRESH_ORDER if tables is None or t in tables]
-        unknown = set(tables or []) - set(REFRESH_ORDER)
+        chosen = [t for t in WAREHOUSE_TABLES if t in (REFRESH_ORDER if tables is None else tables)]
+        unknown = set(tables or []) - set(WAREHOUSE_TABLES)
         if unknown:
             raise ValueError(f"unknown warehouse tables: {sorted(unknown)}")
         written: dict[str, DataFrame] = {}
@@ -228,6 +233,34 @@ REFRESH_ORDER = [
     "ft_player_role", "ft_player_grade", "ft_player_match", "st_player_cross_source_mapping",
 ]
 
+# The tables that each table is built from; those not named here are built from extracted records alone.
+SOURCES = {
+    "dm_season": ["st_match_day"],
+    "dm_match_day": ["st_match_day", "dm_season"],
+    "dm_team": ["st_match"],
+    "dm_coach": ["st_match"],
+    "ft_match": ["st_match", "dm_coach"],
+    "dm_player": ["st_fpi_player_match", "st_fpi_player"],
+    "ft_player_match": ["st_fpi_player_match"],
+    "ft_player_grade": ["st_fpi_player_match"],
+    "ft_player_role": ["st_fpi_player_match", "st_fpi_player", "st_fm_player", "dm_match_day"],
+    "st_player_cross_source_mapping": ["st_fpi_player", "st_fm_player", "dm_season"],
+}
+
+
+def with_sources(tables: list[str]) -> list[str]:
+    """The given tables and all that they are built from, directly or not, each once and after its sources."""
+    needed, open_tables = set(), list(tables)
+    while open_tables:
+        table = open_tables.pop()
+        if table not in WAREHOUSE_TABLES:
+            raise ValueError(f"unknown warehouse table: {table}")
+        if table not in needed:
+            needed.add(table)
+            open_tables += SOURCES.get(table, [])
+    return [t for t in WAREHOUSE_TABLES if t in needed]
+
+
 # Facts are stored in one folder per season (the season id heads every match-day id, S23M01),
 # so a reader filtering on a season reads only that folder. A day per folder would leave
 # hundreds of small folders per table, since the number of days does not grow with the data.
@@ -235,6 +268,8 @@ SEASON_PARTITIONED = {"ft_match", "ft_player_match", "ft_player_grade"}
 PARTITION_COLUMN = "season_id"
 
 _PROPERTY_OF = {
+    "st_match_day": "days", "st_match": "matches", "st_fpi_player_match": "grades", "st_fpi_player": "snapshots",
+    "st_fm_player": "rosters",
     "dm_season": "seasons", "dm_match_day": "match_days", "dm_team": "teams", "dm_coach": "coaches",
     "ft_match": "ft_match", "dm_player": "players", "dm_data_source": "data_sources", "ft_player_role": "roles",
     "ft_player_grade": "player_grade", "ft_player_match": "player_match", "st_player_cross_source_mapping": "links",
