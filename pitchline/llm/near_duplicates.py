@@ -7,8 +7,9 @@ indexed four times, each time with another symbol left out, and documents that s
 are candidates. Links are confirmed on the full shingle sets.
 
 Groups of copies never unfold into all their pairs: equal sets are one class from the start, and
-in every index bucket the members are first compared with the bucket's smallest one only. What
-shares a bucket but stays apart after that is compared by its rarest shingles: two sets above the
+in every index bucket the members are first compared with the bucket's smallest one only, and those
+that stay apart with one document of the bucket's largest group. What shares a bucket but is still
+apart after that is compared by its rarest shingles: two sets above the
 threshold must share one of them, so documents that only have a common passage do not meet.
 """
 
@@ -64,6 +65,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     pairs = saved(_near_smallest(members, signs, chunks, percent))
     near = _similar(pairs, _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent)
     groups = saved(connected_components(near))
+    pairs = saved(_near_smallest(_strays(members, groups), signs, chunks, percent))
+    near = near.union(_similar(pairs, _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent))
+    groups = saved(connected_components(near))
     apart = saved(_apart(_grouped(members, groups), ["slot", "key"]).select("doc", "part").distinct())
     sets = _sets(docs, apart.select(F.col("doc").alias("doc_id")), words)
     across = _similar(_sharing_rare(apart.join(sets, "doc"), percent), sets, percent)
@@ -182,6 +186,16 @@ def _apart(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(several.drop("parts"), key)
 
 
+def _strays(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents outside the main group of their bucket, with one of that group as ``head``.
+
+    Every slot prefers other documents, so a stray meets several of a large group instead of all.
+    """
+    rows = saved(_apart(_grouped(members, groups), ["slot", "key"]))
+    heads = rows.filter("part = main").groupBy("slot", "key").agg(F.max_by("doc", F.xxhash64("doc", "slot")).alias("head"))
+    return rows.filter("part <> main").join(heads, ["slot", "key"])
+
+
 def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that share one of the shingles by which similar sets must meet.
 
