@@ -35,8 +35,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out lines that ten or more documents share; a document keeps its row even if nothing is left."""
-    cut = drop_repeated_lines(docs, min_docs=10, keep=["lang", "source"])
+    """Take out lines that ten or more different texts share; a document keeps its row even if nothing is left.
+
+    Copies of a text count once: the next stage keeps one of them, which must still have its lines.
+    """
+    cut = drop_repeated_lines(docs, min_docs=10, keep=["lang", "source"], copies_count=False)
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(DOCUMENT)
 
 

@@ -17,9 +17,11 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1, keep: Sequence[str] = (), copies_count: bool = True) -> DataFrame:
     """Take out every line that at least ``min_docs`` documents hold.
 
+    Without ``copies_count``, documents of equal text count as one, so a text does not lose its lines by being copied.
+
     Lines are compared without white space at their ends and with A-Z in lower case; shorter ones than
     ``min_length`` after that always stay. ``docs`` needs ``doc_id`` and ``text``; a null text is one empty line,
     other columns are ignored but for those named in ``keep``. Returns for each row ``doc_id``, ``text`` with the lines that
@@ -38,8 +40,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
         .filter(F.char_length("key") >= min_length)
         .select("doc_id", "version", "place", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("line"), "key").alias("h2"))
     )
+    holder = ["doc_id", "version"] if copies_count else ["version"]
     common = (
-        placed.groupBy("h1", "h2", "doc_id", "version").agg(F.lit(1).alias("one"))
+        placed.groupBy("h1", "h2", *holder).agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2").agg(F.count("*").alias("docs")).filter(F.col("docs") >= min_docs)
     )
     dropped = placed.join(common, ["h1", "h2"], "left_semi").groupBy("doc_id", "version").agg(

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from corpus_pipeline import one_of_each, own_lines
 from pitchline.llm.decontamination import benchmark_passages
 from pitchline.llm.license_scan import scan_licenses
 from pitchline.llm.near_duplicates import near_duplicates
@@ -86,6 +87,14 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(table(spark, []), 2).count() == 0
 
 
+def test_one_of_many_copies_keeps_its_lines(spark):
+    copied = "\n".join(" ".join(prose(i, 20)) for i in range(40, 43))
+    rows = [(i, copied + "\nmenu") for i in range(12)] + [(i, " ".join(prose(i, 30)) + "\nMenu") for i in range(20, 29)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = [(r.text, r.n_chars) for r in one_of_each(spark, own_lines(spark, docs, ""), "").collect()]
+    assert sorted(left) == sorted((t, len(t)) for t in [copied, *(" ".join(prose(i, 30)) for i in range(20, 29))])
+
+
 def test_piece_encoding_equals_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
