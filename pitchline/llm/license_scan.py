@@ -1,13 +1,15 @@
 """Find each file's licence: from its own notice, else from the nearest licence file above it.
 
-Notices are compared with licence templates by the cosine of sparse TF-IDF vectors.
+Notices, headers and licence texts are compared with templates by the cosine of sparse TF-IDF vectors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,31 +17,97 @@ from pyspark.sql import functions as F
 from pitchline.llm.repeated_lines import lower_ascii
 from pitchline.llm.tables import saved
 
-#: Common short notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
+
+class Template(NamedTuple):
+    """A wording of a licence. What matches must hold all terms of ``names``, such as the version."""
+
+    license: str
+    names: str
+    text: str
+    #: Other licences have this wording too, so it counts only in files where nothing else matches.
+    shared: bool = False
+
+
+def _gnu(letters: str, kind: str, versions: dict[str, str]) -> list[Template]:
+    """Notice, title and standard header of a GNU licence in each of its versions."""
+    full = f"GNU {kind} General Public License"
+    return [
+        Template(f"{letters}-{version}", f"{full} {version}", text)
+        for version, date in versions.items()
+        for text in (
+            f"Licensed under the {full} version {version}",
+            f"{full} version {version} or later",
+            f"{full} version {version}, {date}",
+            f"under the terms of the {full} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version",
+            f"under the terms of the {full} version {version} as published by the Free Software Foundation",
+        )
+    ]
+
+
+#: Short notices, SPDX identifiers, standard headers, and titles or first sentences of licence texts.
+TEMPLATES = [
+    *(Template(f"Apache-{v}", f"license apache {v}", f"Licensed under the Apache License, Version {v}{more}") for v in ("1.0", "1.1", "2.0") for more in ("", ", January 2004")),
+    Template("Artistic-1.0", "license artistic", "The Artistic License"),
+    Template("BSD-2-Clause", "license bsd 2", "BSD 2-Clause License"),
+    Template("BSD-2-Clause", "license bsd simplified", "Simplified BSD License"),
+    Template("BSD-2-Clause", "redistribution source binary", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", shared=True),
+    Template("BSD-3-Clause", "license bsd 3", "BSD 3-Clause License"),
+    Template("BSD-3-Clause", "license bsd style", "Use of this source code is governed by a BSD-style license"),
+    Template("BSD-3-Clause", "permission endorse promote", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    *(
+        Template(f"CC-{kind}-{v}", f"license cc {kind} {v}", f"Licensed under CC {kind} {v}")
+        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    ),
+    Template("CC0-1.0", "license cc0 1.0", "CC0 1.0 license"),
+    *(Template(f"GFDL-{v}", f"free documentation license {v}", f"GNU Free Documentation License Version {v}, {date}") for v, date in (("1.2", "November 2002"), ("1.3", "3 November 2008"))),
+    *_gnu("GPL", "", {"1.0": "February 1989", "2.0": "June 1991", "3.0": "29 June 2007"}),
+    *_gnu("LGPL", "Lesser", {"2.1": "February 1999", "3.0": "29 June 2007"}),
+    *_gnu("LGPL", "Library", {"2.0": "June 1991"}),
+    *_gnu("AGPL", "Affero", {"3.0": "19 November 2007"}),
+    Template("ISC", "license isc", "ISC License"),
+    Template("ISC", "permission granted fee", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    Template("MIT", "license mit", "MIT License"),
+    Template("MIT", "license mit", "Released under the MIT License"),
+    Template("MIT", "permission granted charge", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    *(
+        Template(f"MPL-{v}", f"license {name} {v}", text)
+        for v in ("1.1", "2.0")
+        for name, text in (
+            ("mpl", f"MPL {v} license"),
+            ("mozilla", f"Mozilla Public License version {v}"),
+            ("mozilla", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}"),
+        )
+    ),
+]
+#: What every wording has one of in its raw text, and what that becomes once spellings are equal.
+_SIGNS = {"licen": "license", "gpl": "license", "permission": "permission", "redistribution": "redistribution"}
 #: Characters that part terms, and words too common to count as terms.
-_MARKS = "\t\r,;:()\"/*#"
-_COMMON = "a an and by for in is of on or that the this to under use with".split()
+_MARKS = "\t\r,;:()\"/*#-<>[]{}'`=_!|"
+_COMMON = "a an and are as at by for in is it of on or that the this to under use version with identifier spdx".split()
+#: Spellings made equal: licence and licensed, GPLv3 and its full name, v. 2.0 and version 2.
+_SPELLINGS = [
+    (r"\blicen[cs][a-z]*", "license"),
+    (r"\bgpl", "gnu general public license "),
+    (r"\blgpl", "gnu lesser general public license "),
+    (r"\bagpl", "gnu affero general public license "),
+    (r"\bv(ersion)?[. ]*(?=[0-9])", " "),
+    (r"([0-9])\.0(?!\.?[0-9])", r"\1"),
+]
 
 
 def _terms(text: str) -> list[str]:
-    plain = (text.lower().translate(dict.fromkeys(map(ord, _MARKS), " ")) + " ").replace(". ", " ")
-    return [t for t in plain.split() if t not in _COMMON]
+    """Terms of a template, each once."""
+    plain = text.lower().translate(dict.fromkeys(map(ord, _MARKS), " "))
+    for found, put in _SPELLINGS:
+        plain = re.sub(found, put, plain)
+    return [t for t in dict.fromkeys(plain.split()) if t not in _COMMON]
 
 
-def scan_licenses(files: DataFrame, templates: Mapping[str, str] = NOTICES, least: float = 0.6) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, least: float = 0.6) -> DataFrame:
     """Give every file a licence.
 
-    ``files`` needs ``path`` (with ``/`` between directories) and ``text``; other columns are ignored. Every line of a file may
-    be its notice, wherever it stands; the best match of at least ``least`` counts, ties by name. A file called LICENSE,
+    ``files`` needs ``path`` (with ``/`` between directories) and ``text``; other columns are ignored. Every line or
+    sentence of a file may be its notice, alone or with its neighbours; the best match of at least ``least`` counts, ties by name. A file called LICENSE,
     LICENCE or COPYING (with any ending) also speaks for its directory and all below that have no nearer one.
     Returns for each row ``path``, ``license`` (null if none), ``found_in`` (the file or the licence file that names it) and
     ``score``. Null and empty texts have no notice of their own; a null path inherits nothing. Where a directory has
@@ -75,58 +143,61 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str] = NOTICES, leas
     )
 
 
-def _telling(own: Mapping[str, float], least: float) -> set[str]:
-    """Terms of a template of which every line that matches it holds one.
-
-    All others together stay below the score asked for. Short terms, which other texts have more often, are left out first.
-    """
-    room = least**2 * sum(v * v for v in own.values())
-    left = sorted(own, key=lambda t: (len(t), t))
-    while left and (room := room - own[left[0]] ** 2) > 0:
-        left.pop(0)
-    return set(left)
+def _blocks(files: DataFrame) -> DataFrame:
+    """``path`` and ``terms`` of each line or sentence with a licence word, alone and with up to three neighbours."""
+    text = lower_ascii(F.col("text"))
+    plain = F.replace(F.translate(F.concat(text, F.lit(" ")), _MARKS, " " * len(_MARKS)), F.lit("\n"), F.lit(" \n "))
+    for found, put in _SPELLINGS:
+        plain = F.regexp_replace(plain, found, put.replace("\\", "$"))
+    signs = sorted(set(_SIGNS.values()))
+    told = lambda part: reduce(Column.__or__, (part.contains(sign) for sign in signs))
+    joined = lambda first, count: F.array_join(F.slice("parts", first, F.lit(count)), " ")
+    around = lambda at: F.array(*(joined(at, n) for n in (1, 2, 3, 4)), *(joined(F.greatest(at - 1, F.lit(1)), n) for n in (2, 3, 4)))
+    return (
+        files.filter(reduce(Column.__or__, (text.contains(sign) for sign in _SIGNS)))
+        .select("path", F.filter(F.split(plain, r"\n|\. "), lambda part: F.trim(part) != "").alias("parts"))
+        .filter(F.size("parts") > 0)
+        .select("path", F.filter(F.sequence(F.lit(1), F.size("parts")), lambda at: told(F.get("parts", at - 1))).alias("places"), "parts")
+        .select("path", F.explode(F.array_distinct(F.flatten(F.transform("places", around)))).alias("block"))
+        .select("path", F.array_except(F.split("block", " +"), F.lit(["", *_COMMON])).alias("terms"))
+    )
 
 
-def _best_notices(files: DataFrame, templates: Mapping[str, str], least: float) -> DataFrame:
-    """For each ``path`` with a notice, ``own``: the template (``score``, ``license``) most like one of its lines.
+def _best_notices(files: DataFrame, templates: Sequence[Template], least: float) -> DataFrame:
+    """For each ``path`` with a notice, ``own``: the template (``score``, ``license``) most like one of its blocks.
 
-    Terms weigh by how few templates have them, and terms of no template weigh most.
+    Terms weigh by how few blocks of all files have them. Terms of no template count as one term there: each is rare, but
+    nearly every block has some, and the name of a project must not outweigh that of its licence.
     """
-    terms = {name: _terms(notice) for name, notice in templates.items()}
-    count = {t: sum(t in x for x in terms.values()) for x in terms.values() for t in x}
-    weight = {t: 1 + math.log((1 + len(terms)) / (1 + n)) for t, n in count.items()}
-    other = 1 + math.log(1 + len(terms))
-    vectors = {name: {t: words.count(t) * weight[t] for t in words} for name, words in terms.items()}
-    telling = sorted(set().union(*(_telling(v, least) for v in vectors.values())))
-
-    plain = F.translate(lower_ascii(F.col("text")), _MARKS, " " * len(_MARKS))
-    lines = files.select("path", F.explode(F.split(plain, "\n", -1)).alias("line")).select(
-        "path", F.replace(F.concat(F.lit(" "), "line", F.lit(" ")), F.lit(". "), F.lit(" ")).alias("line")
-    )
-    may_match = reduce(Column.__or__, (F.col("line").contains(f" {t} ") for t in telling), F.lit(False))
-    word = (
-        lines.filter(may_match)
-        .withColumn("number", F.xxhash64("line"))
-        .select("path", "number", F.explode(F.split("line", " ")).alias("term"))
-        .filter(~F.col("term").isin("", *_COMMON))
-        .groupBy("path", "number", "term")
-        .agg(F.count("*").alias("times"))
-    )
-    value = F.coalesce(*(F.when(F.col("term") == t, w) for t, w in weight.items()), F.lit(other)) * F.col("times")
-    dots = [
-        F.sum(F.coalesce(*(F.when(F.col("term") == t, v) for t, v in own.items()), F.lit(0.0)) * F.col("value")).alias(f"dot{i}")
-        for i, own in enumerate(vectors.values())
-    ]
-    scored = word.withColumn("value", value).groupBy("path", "number").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"), *dots)
-    best = F.array_min(
-        F.array(*(
-            F.struct((-F.col(f"dot{i}") / F.col("norm") / math.sqrt(sum(v * v for v in own.values()))).alias("far"), F.lit(name).alias("license"))
-            for i, (name, own) in enumerate(vectors.items())
-        ))
+    blocks = _blocks(files)
+    terms = [_terms(t.text) for t in templates]
+    known = sorted(set().union(*terms))
+    other, every = "", "\n"
+    seen = F.concat(
+        F.array_intersect("terms", F.lit(known)),
+        F.when(F.size(F.array_except("terms", F.lit(known))) > 0, F.lit([other, every])).otherwise(F.lit([every])),
     )
+    count = dict(blocks.select(F.explode(seen).alias("term")).groupBy("term").count().collect())
+    square = {t: (1 + math.log((1 + count.get(every, 0)) / (1 + count.get(t, 0)))) ** 2 for t in [other, *known]}
+    squares = F.map_from_arrays(F.lit(known), F.lit([square[t] for t in known]))
+    total = lambda some: F.aggregate(some, F.lit(0.0), lambda sum_, t: sum_ + squares[t])
+    norm = total(F.array_intersect("terms", F.lit(known))) + F.size(F.array_except("terms", F.lit(known))) * square[other]
+    matches = F.array(*(
+        F.when(
+            F.size(F.array_except(F.lit(_terms(t.names)), "terms")) == 0,
+            F.struct(
+                F.lit(t.shared).alias("shared"),
+                (-total(F.array_intersect("terms", F.lit(own))) / F.sqrt(F.col("norm") * sum(square[x] for x in own))).alias("far"),
+                F.lit(t.license).alias("license"),
+            ),
+        )
+        for t, own in zip(templates, terms, strict=True)
+    ))
     return (
-        scored.groupBy("path")
-        .agg(F.min(best).alias("best"))
-        .filter(-F.col("best.far") >= least)
+        blocks.withColumn("norm", norm)
+        .select("path", F.array_min(F.filter(matches, lambda m: m["far"] <= -least)).alias("best"))
+        .filter("best is not null")
+        .groupBy("path")
+        .agg(F.min("best").alias("best"))
         .select("path", F.struct((-F.col("best.far")).alias("score"), F.col("best.license").alias("license")).alias("own"))
     )

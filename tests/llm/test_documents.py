@@ -163,6 +163,35 @@ def test_licenses_come_from_the_nearest_directory(spark):
     assert out[None] == (None, None)
 
 
+def test_licenses_of_usual_headers_and_versions(spark):
+    gpl = """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version %s of the License, or
+ * (at your option) any later version. */
+int x;"""
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    texts = {
+        "This project is licensed under the MIT License.": "MIT",
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT",
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        gpl % 2: "GPL-2.0",
+        gpl % 3: "GPL-3.0",
+        (gpl % 3).replace("General", "Lesser General"): "LGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+        "Licensed under the Apache License, Version 7.0.": None,
+        "    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright (C) 2007": "GPL-3.0",
+        "Copyright (c) 2020 A\n\nPermission is hereby granted, free of charge, to any\nperson obtaining a copy of this software and associated\ndocumentation files (the \"Software\"), to deal": "MIT",
+        bsd: "BSD-2-Clause",
+        bsd + "3. Neither the name of the University nor the names of its contributors\n   may be used to endorse or promote products derived from this software\n   without specific prior written permission.": "BSD-3-Clause",
+        "You need a license to fish in the lake with a rod.": None,
+    }
+    files = spark.createDataFrame([(f"{i}.c", t) for i, t in enumerate(texts)], "path string, text string")
+    out = {r.path: r.license for r in scan_licenses(files).collect()}
+    assert {t: out[f"{i}.c"] for i, t in enumerate(texts)} == texts
+
+
 def test_quality_finds_the_bad_passage(spark):
     """Good texts are prose; bad ones hold a shouted stretch somewhere."""
     rows, labels = [], []
