@@ -378,15 +378,16 @@ def grade_day_coverage(spark: SparkSession, tables_dir: str, from_year: int = 20
     return gaps.grade_day_coverage(w.match_days, w.seasons, w.grades, from_year)
 
 
-def landing_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Everything the next run must fetch, as (feed, item, rank)."""
+def landing_worklist(spark: SparkSession, tables_dir: str, match_day_limit: int = 380, price_season_limit: int = 37,
+                     grade_day_limit: int = 1) -> DataFrame:
+    """Everything the next run must fetch, as (feed, item, rank); each limit is the length of one feed's list."""
     w = Warehouse(spark, tables_dir)
     listed = extract.newest_home_seasons(w.tables.landed_pages)
     return gaps.landing_worklist(
         gaps.pending_seasons(listed, w.seasons, w.days, w.weights),
-        gaps.pending_match_days(w.match_days, w.matches),
-        gaps.pending_price_seasons(w.seasons, w.snapshots),
-        gaps.incomplete_grade_days(w.match_days, w.seasons, w.grades),
+        gaps.pending_match_days(w.match_days, w.matches, limit=match_day_limit),
+        gaps.pending_price_seasons(w.seasons, w.snapshots, limit=price_season_limit),
+        gaps.incomplete_grade_days(w.match_days, w.seasons, w.grades, limit=grade_day_limit),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pitchline.operators import gaps, staging, warehouse
+from pitchline.plans import queries
 
 DAY_SCHEMA = ("ingest_seq long, row_pos long, season_code_serie_a_api long, season_year_start int, "
               "code_serie_a_api long, number int, status string")
@@ -49,3 +50,11 @@ def test_pending_match_days_and_price_seasons(spark):
     snapshots = spark.createDataFrame([(dt.datetime(2016, 8, 1), "S15")], "load_ts timestamp_ntz, season_id string")
     price = [(r.year_start, r.season_id, r.season_tag) for r in gaps.pending_price_seasons(seasons, snapshots).collect()]
     assert price == [(2016, "S16", "2016-17")]
+
+
+def test_worklist_limits_can_be_lifted(spark, sf001):
+    every = queries.incomplete_grade_days(spark, sf001, limit=10_000).count()
+    listed = queries.landing_worklist(spark, sf001, match_day_limit=2, price_season_limit=1, grade_day_limit=10_000)
+    counts = {r.feed: r["count"] for r in listed.groupBy("feed").count().collect()}
+    assert every > 1 and counts["grades"] == every
+    assert counts.get("match_day", 0) <= 2 and counts["prices"] == 1
