@@ -65,19 +65,6 @@ def explode_entries(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- HTML pages
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give page parsing at least one task per core.
-
-    Landed history spans many files, so the scan already yields many splits and nothing is
-    moved. Only when the scan has fewer splits than cores (a few large files) are the pages
-    spread round-robin, a shuffle whose size is then bounded by those few files.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)
-
-
 def _read_html(pages: DataFrame, reader: Callable[[str], tuple[list[dict], str | None]],
                fields: list[str]) -> DataFrame:
     """Run an HTML reader over each page in a Python worker; one output row per page.
@@ -87,7 +74,6 @@ def _read_html(pages: DataFrame, reader: Callable[[str], tuple[list[dict], str |
     kept exactly and no join back is needed.
     """
     context = [f for f in pages.schema.fields if f.name != "body"]
-    pages = spread(pages)
     entry_type = StructType([StructField(name, StringType()) for name in fields])
     schema = StructType(context + [StructField("entries", ArrayType(entry_type)), StructField("error", StringType())])
     names = [f.name for f in context]

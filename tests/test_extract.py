@@ -153,3 +153,8 @@ def test_a_bad_value_makes_a_grades_page_invalid(spark):
     found = extract.staged_grade_pages(landed).join(landed.select("page_id", "body"), "page_id").filter("error is not null")
     reasons = {r.page_id: r.reason for r in found.select("page_id", extract.invalid_reason().alias("reason")).collect()}
     assert reasons == dict.fromkeys(faults, "bad_value") | {8: "empty"}
+
+
+def test_pages_are_read_where_the_scan_put_them(spark):
+    landed = pages.landed(spark, [_home()]).coalesce(1)
+    assert "RoundRobin" not in extract.home_pages(landed)._jdf.queryExecution().toString()
