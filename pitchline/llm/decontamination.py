@@ -28,16 +28,20 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: int = 1
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other columns are ignored. Case and
     ASCII punctuation don't count. Along every alignment that a seed hit proposes, the best stretch scores 1 for an
-    equal word and minus ``mismatch`` for another; ``min_score`` makes it a passage. Returns one row per document
-    and item, of its best alignment: ``doc_id``, ``item_id``, ``score``, ``item_words``. Null and empty texts and items of
-    fewer than twelve words match nothing; rows without id are left out. Documents without a passage have no row.
+    equal word and minus ``mismatch`` for another; ``min_score`` makes it a passage, or less for a short item, so that
+    it may have two words exchanged. Items of fewer than twelve words must stand there whole and unchanged. Returns one row per document
+    and item, of its best alignment: ``doc_id``, ``item_id``, ``score``, ``item_words``. Null and empty texts
+    match nothing; rows without id are left out. Documents without a passage have no row.
 
     A bit filter made of the benchmark's hashes keeps nearly all seeds of clean documents out of the join. It has at
     most 16 MB whatever the benchmark's size; a larger benchmark lets more seeds through, with equal results.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
-    seeds = saved(items.filter("item_id is not null").mapInArrow(_seeds(None), "item_id long, place int, seed long"))
+    item_texts = items.mapInArrow(_words, "item_id long, ours array<long>")
+    width = len(MASKS[0])
+    short = [n for (n,) in item_texts.select(F.size("ours").alias("n")).filter(F.col("n").between(1, width - 1)).distinct().collect()]
+    seeds = saved(items.filter("item_id is not null").mapInArrow(_seeds(None, short), "item_id long, place int, seed long"))
     bits = 1 << min(MOST_FILTER_BITS.bit_length() - 1, max(16, math.ceil(math.log2(1 + 64 * seeds.count()))))
     slots = seeds.select(F.pmod("seed", F.lit(bits)).alias("slot"))
     rows = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))"))
@@ -45,11 +49,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: int = 1
     for at, value in rows.toLocalIterator():
         known[at] = value
     found = docs.filter("doc_id is not null").mapInArrow(
-        _seeds(docs.sparkSession.sparkContext.broadcast(known)), "doc_id long, at int, seed long"
+        _seeds(docs.sparkSession.sparkContext.broadcast(known), short), "doc_id long, at int, seed long"
     )
     laid = saved(found.join(seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct())
     texts = docs.join(laid.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_words, "doc_id long, theirs array<long>")
-    item_texts = items.mapInArrow(_words, "item_id long, ours array<long>")
     start, back = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     theirs = F.slice("theirs", start + 1, F.size("ours"))
     ours = F.slice("ours", back + 1, F.greatest(F.size("theirs") - start, F.lit(0)))
@@ -61,21 +64,28 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: int = 1
         lambda s, p: F.struct(F.greatest(s["now"] + p, F.lit(0)).alias("now"), F.greatest(s["best"], s["now"] + p).alias("best")),
         lambda s: s["best"],
     )
+    size = F.col("item_words")
+    asked = F.when(size < width, size).otherwise(F.least(F.lit(min_score), F.greatest(size - 2 * (1 + mismatch), F.ceil(size / 2))))
     return (
         laid.join(item_texts, "item_id")
         .join(texts, "doc_id")
         .select("doc_id", "item_id", F.size("ours").alias("item_words"), theirs.alias("a"), ours.alias("b"))
         .select("doc_id", "item_id", "item_words", best.alias("score"))
-        .filter(F.col("score") >= min_score)
+        .filter(F.col("score") >= asked)
         .groupBy("doc_id", "item_id")
         .agg(F.max("score").alias("score"), F.max("item_words").alias("item_words"))
     )
 
 
-def _seeds(known):
-    """Yields (id, place of the window, seed); with a filter, only seeds that it may hold."""
+def _seeds(known, short):
+    """Yields (id, place of the window, seed); with a filter, only seeds that it may hold.
+
+    ``short`` has the lengths of items shorter than a mask: such an item is one seed of all its words.
+    """
     width = len(MASKS[0])
-    factors = mix(np.arange(1, width * len(MASKS) + 1, dtype=np.uint64)) | np.uint64(1)
+    shapes = [(m, width, [k for k in range(width) if mask[k] == "1"]) for m, mask in enumerate(MASKS)]
+    shapes += [(len(MASKS) + n, n, range(n)) for n in short]
+    factors = mix(np.arange(1, width * (len(MASKS) + width) + 1, dtype=np.uint64)) | np.uint64(1)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["item_id", "place", "seed"] if known is None else ["doc_id", "at", "seed"]
@@ -83,12 +93,13 @@ def _seeds(known):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, words, bounds in hashed_words(batch.column(1), punctuation=False):
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                windows = np.flatnonzero(row[: -width + 1] == row[width - 1 :]) if len(row) >= width else np.empty(0, int)
-                for m, mask in enumerate(MASKS):
+                for m, span, counted in shapes:
+                    windows = np.flatnonzero(row[: len(row) - span + 1] == row[span - 1 :]) if len(row) >= span else np.empty(0, int)
+                    if known is None and span < width:
+                        windows = windows[np.diff(bounds)[row[windows]] == span]
                     seed = np.full(len(windows), m, np.uint64)
-                    for k in range(width):
-                        if mask[k] == "1":
-                            seed += words[windows + k] * factors[m * width + k]
+                    for k in counted:
+                        seed += words[windows + k] * factors[m * width + k]
                     seed = mix(seed).view(np.int64)
                     at = windows
                     if known is not None:

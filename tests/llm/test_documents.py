@@ -79,6 +79,16 @@ def test_benchmark_passages_survive_exchanged_words(spark):
     assert benchmark_passages(table(spark, docs), benchmark.filter("false")).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    item, brief = prose(30, 15), prose(31, 5)
+    changed = item.copy()
+    changed[5] = changed[9] = "other"
+    docs = [(1, " ".join(prose(32, 40) + changed + prose(33, 40))), (2, " ".join(prose(34, 40) + brief + prose(35, 3))), (3, " ".join([*brief[:4], "other"]))]
+    benchmark = spark.createDataFrame([(8, " ".join(item)), (9, " ".join(brief))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in benchmark_passages(table(spark, docs), benchmark).collect()}
+    assert found == {(1, 8): 9, (2, 9): 5}
+
+
 def test_repeated_lines(spark):
     rows = [(i, f"own {i}\n  MENU\t\n\nlast") for i in range(3)] + [(3, "menu"), (4, None), (5, "last\nlast"), (5, "last\nlast")]
     out = drop_repeated_lines(table(spark, rows), min_docs=4).collect()
