@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from pitchline.sources.store import checkpoint_root
@@ -14,3 +16,13 @@ def saved(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``saved``, but as Parquet: read by column, and sized, so that small tables can be broadcast.
+
+    Loops need it, since a checkpoint hands on what is known of its columns, which doubles with every turn.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
