@@ -13,6 +13,7 @@ from pitchline.llm.nearest_vectors import nearest_vectors
 from pitchline.llm.piece_encoding import encode_pieces
 from pitchline.llm.quality import score_quality, train_quality
 from pitchline.llm.repeated_lines import drop_repeated_lines
+from pitchline.llm.repeated_spans import repeated_spans
 from pitchline.llm.sharding import shard_by_size
 from pitchline.llm.token_counts import count_section_tokens
 from pitchline.llm.url_filter import Rule, judge_urls, rule_verdicts
@@ -89,3 +90,10 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in forty shards of nearly equal bytes."""
     placed = shard_by_size(read_table(spark, tables_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the bytes of any hundred-byte string that the corpus has had before, as digests of what is left."""
+    cut = repeated_spans(read_table(spark, tables_dir, "documents"), length=100)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["to"] - span["from"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
