@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.llm.tables import written
+from pitchline.llm.word_hashes import byte_chunks
 
-SLICE = 1 << 18
+SLICE = 1 << 17
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, most: int = 20_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, most: int = 10_000) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts earlier.
 
     ``docs`` needs ``doc_id`` and ``text`` (null: empty); other columns are ignored. Texts are UTF-8 bytes, and strings never cross them. Earlier
@@ -34,7 +35,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, most: int = 20_000) -> Da
 
     Of a bucket with more than ``most`` pieces, parts go to several tasks, and what none of them settles is compared once more.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.select("doc_id", F.xxhash64("text").bitwiseAND(F.lit(0xFFFF)).alias("version"), "text")
     pieces = texts.mapInArrow(_pieces(length), "bucket long, whole long, doc_id long, at long, count int")
     bucket, equal = Window.partitionBy("bucket"), Window.partitionBy("bucket", "whole")
@@ -55,6 +56,13 @@ def repeated_spans(docs: DataFrame, length: int = 100, most: int = 20_000) -> Da
     return _with(texts, own).select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_bytes long, spans array<struct<from: int, to: int>>, kept binary")
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, since some texts are long."""
+    for batch in batches:
+        for begin in range(0, len(batch), 500):
+            yield batch.slice(begin, 500)
+
+
 def _with(texts: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
     """Texts with what was found in them; ids may be null."""
     x, y = texts.alias("x"), found.alias("y")
@@ -99,28 +107,29 @@ def _pieces(length: int):
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = batch.column(2).cast(pa.large_binary())
-            offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
-            data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
-            found = [_slice_pieces(data, offsets, begin, length) for begin in range(int(offsets[0]), int(offsets[-1]), SLICE)]
-            if not found:
-                continue
-            bucket, whole, first, count = map(np.concatenate, zip(*found))
-            row = np.searchsorted(offsets, first, "right") - 1
-            ids = batch.column(0).fill_null(_NO_ID).to_numpy()
-            at = (first - offsets[row] << 16) | batch.column(1).to_numpy()[row]
-            known = _had_before(whole, ids[row], at)
-            joined = np.zeros(len(at), bool)
-            joined[1:] = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (first[1:] == (first + count)[:-1])
-            heads = np.flatnonzero(~joined)
-            if len(heads):
-                count = np.add.reduceat(count, heads)
-            known, row, at = known[heads], row[heads], at[heads]
-            own = np.where(known, _named(at.astype(np.uint64), row.astype(np.uint64)), bucket[heads])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own.view(np.int64)), pa.array(whole[heads].view(np.int64), mask=known), batch.column(0).take(pa.array(row)), pa.array(at), pa.array(count.astype(np.int32))],
-                names=["bucket", "whole", "doc_id", "at", "count"],
-            )
+            for row, data, offsets in byte_chunks(batch.column(2)):
+                part = batch.slice(row, len(offsets) - 1)
+                yield from chunk_pieces(part.column(0), part.column(1).to_numpy(), data, offsets)
+
+    def chunk_pieces(doc_id: pa.Array, version: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found = [_slice_pieces(data, offsets, begin, length) for begin in range(0, len(data), SLICE)]
+        if not found:
+            return
+        bucket, whole, first, count = map(np.concatenate, zip(*found))
+        row = np.searchsorted(offsets, first, "right") - 1
+        at = (first - offsets[row] << 16) | version[row]
+        known = _had_before(whole, doc_id.fill_null(_NO_ID).to_numpy()[row], at)
+        joined = np.zeros(len(at), bool)
+        joined[1:] = known[1:] & known[:-1] & (row[1:] == row[:-1]) & (first[1:] == (first + count)[:-1])
+        heads = np.flatnonzero(~joined)
+        if len(heads):
+            count = np.add.reduceat(count, heads)
+        known, row, at = known[heads], row[heads], at[heads]
+        own = np.where(known, _named(at.astype(np.uint64), row.astype(np.uint64)), bucket[heads])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(own.view(np.int64)), pa.array(whole[heads].view(np.int64), mask=known), doc_id.take(pa.array(row)), pa.array(at), pa.array(count.astype(np.int32))],
+            names=["bucket", "whole", "doc_id", "at", "count"],
+        )
 
     return pieces
 
@@ -169,7 +178,7 @@ def _settled(texts: DataFrame, pieces: DataFrame, length: int, most: int) -> Dat
     own = pieces.groupBy("doc_id", F.col("at").bitwiseAND(F.lit(0xFFFF)).alias("version")).agg(F.collect_list(piece).alias("pieces"))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             listed = batch.column(2)
             row = np.repeat(np.arange(len(batch)), np.diff(listed.offsets.to_numpy()))
             fields = dict(zip(("bucket", "part", "shared", "at", "count"), listed.flatten().flatten()))
@@ -238,7 +247,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the spans out of the texts."""
-    for batch in batches:
+    for batch in _few_rows(batches):
         sizes, spans, kept = [], [], []
         for text, own in zip(batch.column(1), batch.column(2)):
             data = memoryview(text.as_buffer())

@@ -25,7 +25,7 @@ def by_hand(texts, length):
     return out
 
 
-@pytest.mark.parametrize(("length", "most"), [(100, 20_000), (100, 3), (9, 2)])
+@pytest.mark.parametrize(("length", "most"), [(100, 10_000), (100, 3), (9, 2)])
 def test_equals_a_set_of_strings(spark, length, most):
     r = random.Random(6)
     words = [r.choice("äbcdefgh") * r.randint(1, 3) + r.choice("klmnop") for _ in range(300)]
