@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-CACHED_WORDS = 1_000_000
+#: Entries of each cache of a worker; with the texts they hold, about 20 MB.
+CACHED_WORDS = 50_000
 
 
 class PieceEncoder:

@@ -20,7 +20,9 @@ from pitchline.llm.word_hashes import byte_chunks, hashed_words
 PASSAGE_BYTES = 512
 HIDDEN, GATES = 24, 12
 KINDS = 8
-SIZE = KINDS**3 + 2
+WORDS = 512
+SIZE = KINDS**3 + WORDS + 2
+PART = 1 << 20
 
 
 def _kinds() -> np.ndarray:
@@ -39,36 +41,53 @@ def passage_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
     """Yield (features by passage, first passage of each document) for chunks of documents.
 
     A passage has about ``PASSAGE_BYTES``; an empty text has one empty passage. Features are the frequencies of
-    three-character shapes, how often a word repeats the one before it, and how short the passage is.
+    three-character shapes and of words (hashed to ``WORDS`` places), how often a word repeats the one before it, and how short the passage is.
     """
     words = hashed_words(texts)
     for _, data, offsets in byte_chunks(texts):
         _, hashes, bounds = next(words)
-        lengths = np.diff(offsets)
-        passages = np.maximum(lengths // PASSAGE_BYTES, 1)
+        passages = np.maximum(np.diff(offsets) // PASSAGE_BYTES, 1)
         first = np.concatenate([[0], np.cumsum(passages)])
-
-        def passage(row: np.ndarray, share: np.ndarray) -> np.ndarray:
-            return first[row] + np.minimum((share * passages[row]).astype(np.int64), passages[row] - 1)
-
-        row = np.repeat(np.arange(len(lengths)), lengths)
-        owner = passage(row, (np.arange(len(data)) - offsets[row]) / np.maximum(lengths[row], 1))
-        kind = _KIND[data]
-        whole = np.flatnonzero(row[:-2] == row[2:]) if len(row) > 2 else np.empty(0, np.int64)
-        shape = (kind[whole] * KINDS + kind[whole + 1]) * KINDS + kind[whole + 2]
         out = np.zeros((first[-1], SIZE), np.float32)
-        counts = np.bincount(owner[whole] * KINDS**3 + shape, minlength=first[-1] * KINDS**3).reshape(-1, KINDS**3)
-        size = np.maximum(np.bincount(owner[whole], minlength=first[-1]), 1)
-        out[:, : KINDS**3] = 4 * np.sqrt(counts / size[:, None])
-        word_row = np.repeat(np.arange(len(lengths)), np.diff(bounds))
-        word_owner = passage(word_row, (np.arange(len(hashes)) - bounds[word_row]) / np.maximum(np.diff(bounds)[word_row], 1))
-        again = np.zeros(len(hashes))
-        again[1:] = (hashes[1:] == hashes[:-1]) & (word_row[1:] == word_row[:-1])
-        out[:, -2] = 4 * np.bincount(word_owner, again, first[-1]) / np.maximum(np.bincount(word_owner, minlength=first[-1]), 1)
+        size = np.zeros(first[-1])
+        for begin in range(0, len(data), PART):
+            row, owner = _passages(begin, min(begin + PART + 2, len(data)), offsets, passages, first)
+            kind = _KIND[data[begin : begin + len(row)]]
+            whole = np.flatnonzero(row[:-2] == row[2:])
+            _count(out[:, : KINDS**3], owner[whole], (kind[whole] * KINDS + kind[whole + 1]) * KINDS + kind[whole + 2])
+            size += np.bincount(owner[whole], minlength=len(size))
+        spoken = np.zeros(len(size))
+        for begin in range(0, len(hashes), PART // 8):
+            end = min(begin + PART // 8, len(hashes))
+            row, owner = _passages(begin, end, bounds, passages, first)
+            _count(out[:, KINDS**3 : -2], owner, (hashes[begin:end] >> np.uint64(40)).astype(np.int64) % WORDS)
+            spoken += np.bincount(owner, minlength=len(size))
+            at = np.arange(begin, end)
+            again = (hashes[at] == hashes[at - 1]) & (at > bounds[row])
+            out[:, -2] += np.bincount(owner, again, len(size))
+        size, spoken = np.maximum(size, 1), np.maximum(spoken, 1)
+        out[:, : KINDS**3] = 4 * np.sqrt(out[:, : KINDS**3] / size[:, None])
+        out[:, KINDS**3 : -2] = np.sqrt(out[:, KINDS**3 : -2] / spoken[:, None])
+        out[:, -2] *= 4 / spoken
         out[:, -1] = 1 / np.sqrt(1 + size / 16)
         yield out, first[:-1]
 
 
+def _passages(begin: int, end: int, bounds: np.ndarray, passages: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and passage of some bytes or words, by their share of the row."""
+    at = np.arange(begin, end)
+    row = np.searchsorted(bounds, at, "right") - 1
+    share = (at - bounds[row]) / (bounds[row + 1] - bounds[row])
+    return row, first[row] + np.minimum((share * passages[row]).astype(np.int64), passages[row] - 1)
+
+
+def _count(out: np.ndarray, owner: np.ndarray, feature: np.ndarray) -> None:
+    """Count features by passage; owners ascend, so only a few rows change."""
+    if len(owner):
+        low, high = int(owner[0]), int(owner[-1]) + 1
+        out[low:high] += np.bincount((owner - low) * out.shape[1] + feature, minlength=(high - low) * out.shape[1]).reshape(high - low, -1)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -125,28 +144,26 @@ class AttentionModel:
         return self
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_bytes: int = 100_000) -> AttentionModel:
+def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_passages: int = 16) -> AttentionModel:
     """Fit the model on labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored). At most ``max_docs`` documents, chosen by a
-    hash of their id, and none above ``max_bytes``, are used for training; scoring has no such bounds. Without
-    labels every document scores one half.
+    hash of their id, are used for training, each with up to ``max_passages`` passages spread evenly over it; scoring has no such bounds. Without
+    labels every document scores one half. Documents are chosen by their ids before any text is read.
     """
-    known = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    rows = (
-        docs.select("doc_id", F.col("text").cast("string").alias("text"))
-        .filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_docs)
-    )
+    known = labels.filter("quality in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_docs).collect()
+    ids = docs.sparkSession.createDataFrame(chosen, "doc_id long, quality int")
+    rows = docs.join(F.broadcast(ids), "doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for x, first in passage_features(batch.column(0)):
                 edges = np.append(first, len(x))
-                data = [x[a:b].astype(np.float16).tobytes() for a, b in zip(edges[:-1], edges[1:])]
+                taken = [np.unique(np.linspace(a, b - 1, min(b - a, max_passages)).astype(np.int64)) for a, b in zip(edges[:-1], edges[1:])]
+                data = [x[t].astype(np.float16).tobytes() for t in taken]
                 yield pa.RecordBatch.from_arrays([pa.array(data, pa.binary()), batch.column(1).slice(at, len(first))], names=["x", "quality"])
                 at += len(first)
 

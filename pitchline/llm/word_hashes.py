@@ -2,7 +2,8 @@
 
 A word is a run of bytes other than blank, tab, line feed, vertical tab, form feed and carriage
 return (or, if asked for, ASCII punctuation), with A-Z lower-cased. All functions work on the UTF-8 bytes with numpy, a few megabytes
-at a time, so that memory does not depend on how many rows a batch holds.
+and two thousand rows at most at a time, so that memory depends neither on how many rows a batch holds nor on how short they are. A longer
+text is read in parts that end between words.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 2_000_000
+CHUNK_ROWS = 2000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTES = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _POWERS = np.multiply.accumulate(np.full(256, _BASE, np.uint64))
@@ -43,6 +45,7 @@ def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        last = min(last, first + CHUNK_ROWS)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
@@ -54,7 +57,22 @@ def hashed_words(texts: pa.Array, punctuation: bool = True) -> Iterator[tuple[in
     Without ``punctuation``, only ASCII letters and digits and all other scripts make words.
     """
     for first, data, offsets in byte_chunks(texts):
-        yield first, *_words(data, offsets, punctuation)
+        if len(data) <= CHUNK_BYTES:
+            yield first, *_words(data, offsets, punctuation)
+        else:  # one long text
+            parts = [_words(part, np.array([0, len(part)]), punctuation)[0] for part in _between_words(data)]
+            yield first, np.concatenate(parts), np.array([0, sum(map(len, parts))])
+
+
+def _between_words(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of a long text; each but the last ends with a blank or another break."""
+    begin = 0
+    while begin < len(data):
+        end = begin + CHUNK_BYTES
+        while end < len(data) and data[end - 1] != 32 and not 9 <= data[end - 1] <= 13:
+            end += 1
+        yield data[begin:end]
+        begin = end
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, punctuation: bool) -> tuple[np.ndarray, np.ndarray]:
