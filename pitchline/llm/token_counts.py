@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "most")
+#: The pattern above would run out of its stack on longer runs of white space (Unicode's, as in the pattern).
+MOST_BLANKS = 50_000
+_LONG_BLANK = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % MOST_BLANKS)
 
 
 @lru_cache(maxsize=1)
@@ -26,6 +30,20 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=pieces, special_tokens={}), lengths
 
 
+def _encoded(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text.
+
+    A run of white space is one piece but for its last character, which goes with the word after it. Long runs
+    are encoded as such pieces without the pattern, and the texts around them as usual, which gives the same ids.
+    """
+    found, at = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()), np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32)]
+        at = end
+    return np.concatenate([*found, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def section_tokens(starts: np.ndarray, ends: np.ndarray, sections: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per section; token spans and section starts are sorted, sections follow on each other.
 
@@ -65,7 +83,7 @@ def count_section_tokens(docs: DataFrame, ranks_file: str, rule: str = "first")
                 for text in part.column(1).to_pylist():
                     text = text or ""
                     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-                    ends = np.cumsum(lengths[encoding.encode_to_numpy(text, disallowed_special=())])
+                    ends = np.cumsum(lengths[_encoded(encoding, text)])
                     lines = np.concatenate([[0], np.flatnonzero(data[:-1] == 10) + 1]) if len(data) else np.empty(0, np.int64)
                     totals.append(len(ends))
                     starts.append(lines)
