@@ -180,15 +180,22 @@ class PieceEncoder:
 
 
 class _Cache(dict):
-    """Results by argument, emptied when full; long arguments are not kept."""
+    """Results by argument; long arguments are not kept.
+
+    When it is full, all results become old ones; an old one that is asked for again is kept, the others go next time.
+    """
 
     def __init__(self, make):
         self.make = make
+        self.old: dict = {}
 
     def __missing__(self, key):
-        out = self.make(key)
+        out = self.old.get(key)
+        if out is None:
+            out = self.make(key)
         if isinstance(key, int) or len(key) < 40:
             if len(self) >= CACHED_WORDS:
+                self.old = dict(self)
                 self.clear()
             self[key] = out
         return out
