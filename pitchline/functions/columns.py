@@ -32,7 +32,7 @@ STATUSES = ["completed", "ongoing", "upcoming"]
 ROLES = ["G", "D", "M", "A"]
 
 # Pattern of a match-day id such as S23M01.
-MATCH_DAY_ID_PATTERN = r"^S[0-9]{2}M[0-9]{2}$"
+MATCH_DAY_ID_PATTERN = r"\AS[0-9]{2}M[0-9]{2}\z"
 
 
 def col(c: Column | str) -> Column:
@@ -120,12 +120,16 @@ def role_code(x: Column | str) -> Column:
 def player_code_from_url(url: Column | str) -> Column:
     """Numeric last path part of a player link, or the one before a trailing YYYY-YY part."""
     text = F.regexp_extract(col(url), r"/([^/]*?)(?:/[0-9]{4}-[0-9]{2}[^/]*)?$", 1)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
 
 
 def is_one_json_value(body: Column | str) -> Column:
-    """Whether a text is exactly one JSON value, with nothing after it."""
-    return F.json_array_length(F.concat(F.lit("["), col(body), F.lit("]"))) == 1
+    """Whether a text is exactly one JSON value, with nothing after it.
+
+    The text must be the only element of a list and the only value of an object: text after it can close one of them, not both.
+    """
+    element = F.json_array_length(F.concat(F.lit("["), col(body), F.lit("]"))) == 1
+    return element & (F.json_object_keys(F.concat(F.lit('{"v":'), col(body), F.lit("}"))) == F.array(F.lit("v")))
 
 
 def json_value(body: Column | str, schema: str) -> Column:
@@ -133,9 +137,15 @@ def json_value(body: Column | str, schema: str) -> Column:
     return F.when(is_one_json_value(body), F.from_json(col(body), schema))
 
 
+def decimal_number(x: Column | str) -> Column:
+    """A text of digits, with or without a sign and a decimal point, to a double; NULL for all else, also for ``7d`` and ``NaN``."""
+    text = F.trim(col(x))
+    return F.when(text.rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), text.try_cast("double"))
+
+
 def decimal_comma(x: Column | str) -> Column:
     """Grade text with a decimal comma (6,5) to a double; NULL if not a number."""
-    return F.regexp_replace(col(x), ",", ".").try_cast("double")
+    return decimal_number(F.regexp_replace(col(x), ",", "."))
 
 
 def minutes_played(x: Column | str) -> Column:

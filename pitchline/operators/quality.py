@@ -33,7 +33,7 @@ def _any_null(columns: list[str]) -> Column:
 
 MATCH_NULLABLE = ("home_coach_name", "away_coach_name", "duration_minutes")
 MATCH_GOALS = ("home_goals", "home_penalty_goals", "away_goals", "away_penalty_goals")
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def match_rules(columns: list[str]) -> list[Rule]:

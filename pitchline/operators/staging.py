@@ -2,19 +2,16 @@
 
 Each ``staged_*`` function turns a table of extracted records (every batch ever loaded,
 tagged with ``ingest_seq`` and ``row_pos``) into the staged table the warehouse reads:
-invalid rows are left out and each key keeps its latest row. ``load_staging`` is the
-batch-wise form used when a new batch arrives on top of a stored table.
+invalid rows are left out and each key keeps its latest row. ``load_match_batches`` is the
+form used when batches arrive on top of a stored table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.operators.quality import (
-    Rule,
     calendar_rules,
     grade_rules,
     keep_valid,
@@ -23,7 +20,7 @@ from pitchline.operators.quality import (
     roster_rules,
     split_valid,
 )
-from pitchline.operators.upsert import last_wins, upsert
+from pitchline.operators.upsert import last_wins
 
 ORDER = ("ingest_seq", "row_pos")
 
@@ -114,49 +111,24 @@ def roster_snapshots(roster_rows: DataFrame, require_team: bool = True, require_
     return last_wins(valid, ROSTER_KEY, ())
 
 
-def check_batch_columns(batch: DataFrame, declared: Sequence[str]) -> None:
-    """Refuse a batch whose ordered column names differ from the declared ones."""
-    if list(batch.columns) != list(declared):
-        raise BatchColumnsError(f"batch columns {batch.columns} differ from declared {list(declared)}")
-
-
-def load_staging(
-    stored: DataFrame | None,
-    batch: DataFrame,
-    declared: Sequence[str],
-    rules: list[Rule],
-    keys: Sequence[str],
-    order: Sequence[str] = ORDER,
-    reset_on_drift: bool = False,
+def load_match_batches(
+    match_rows: DataFrame, stored: DataFrame | None = None, reset_on_drift: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply one batch to a staged table: check columns, quarantine bad rows, upsert the rest.
+    """Apply all match batches to the stored table: check columns, quarantine bad rows, merge the rest.
 
-    Returns (new staged table, quarantined rows with reasons). A stored table whose columns
-    drifted from the declared ones is an error unless ``reset_on_drift`` starts it empty.
-    An empty batch leaves the stored table as it is.
-    """
-    check_batch_columns(batch, declared)
-    if stored is not None and list(stored.columns) != list(declared):
-        if not reset_on_drift:
-            raise BatchColumnsError(f"stored columns {stored.columns} differ from declared {list(declared)}")
-        stored = None
-    valid, quarantined = split_valid(batch, rules)
-    if stored is None:
-        return last_wins(valid, keys, order), quarantined
-    return upsert(stored, valid, keys, order), quarantined
-
-
-def load_match_batches(match_rows: DataFrame, reset_on_drift: bool = False) -> tuple[DataFrame, DataFrame]:
-    """All match batches applied in ingest_seq order, as one keyed merge.
-
-    Applying batches one after another with last-wins equals one merge over all of them
-    ordered by (ingest_seq, row_pos), so the whole history is loaded in a single shuffle.
+    The stored table keeps the (ingest_seq, row_pos) of each row, so a load never overwrites a newer one, whatever
+    the order of the runs, and one merge equals applying the batches one by one. Batches or a stored table with other columns than declared are
+    an error unless ``reset_on_drift`` starts the table empty. Returns (new stored table, quarantined rows with reasons).
     """
-    if list(match_rows.columns) != MATCH_BATCH_COLUMNS and not reset_on_drift:
-        raise BatchColumnsError(f"batch columns {match_rows.columns} differ from declared {MATCH_BATCH_COLUMNS}")
+    columns = [*ORDER, *MATCH_COLUMNS]
+    for found, declared in ((match_rows, MATCH_BATCH_COLUMNS), (stored, columns)):
+        if found is not None and list(found.columns) != declared:
+            if not reset_on_drift:
+                raise BatchColumnsError(f"columns {found.columns} differ from declared {declared}")
+            stored = None
     valid, quarantined = split_valid(match_rows, match_rules(match_rows.columns))
-    staged = last_wins(valid.select(*ORDER, *MATCH_COLUMNS), MATCH_KEY, ORDER).select(*MATCH_COLUMNS)
-    return staged, quarantined
+    rows = valid.select(*columns)
+    return last_wins(rows if stored is None else stored.unionByName(rows), MATCH_KEY, ORDER), quarantined
 
 
 def latest_rows(df: DataFrame, ts: str = "load_ts") -> DataFrame:

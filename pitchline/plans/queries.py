@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import gaps, linkage, match_goals, quality, reports, squad, staging, warehouse
+from pitchline.operators import gaps, linkage, listings, match_goals, quality, ratings, reports, squad, staging, warehouse
 from pitchline.operators.refresh_log import log_refresh as append_log_rows
 from pitchline.operators.refresh_log import ntz_literal, refresh_rows
 from pitchline.operators.refresh_log import table_freshness as freshness_of
@@ -41,25 +41,36 @@ def _store(spark: SparkSession, store: Store | None) -> Store:
 
 # --------------------------------------------------------------------------- extraction
 
-def extract_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _reporting(store: Store, job: str) -> extract.Keep:
+    """Stores a job's parsed pages, so that they are parsed once, and its invalid pages with the reason (``<job>_invalid``)."""
+
+    def keep(pages: DataFrame) -> DataFrame:
+        pages = store.write(pages, f"{job}_pages")
+        store.write(extract.page_errors(pages).filter("invalid").drop("invalid"), f"{job}_invalid")
+        return pages
+
+    return keep
+
+
+def extract_seasons(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Season options (year, code) of every landed home page."""
-    return extract.extract_seasons(Tables(spark, tables_dir).landed_pages)
+    return extract.extract_seasons(Tables(spark, tables_dir).landed_pages, _reporting(_store(spark, store), "seasons"))
 
 
-def extract_match_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_match_days(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Match days of every landed season page, status mapped, season year from the newest home page."""
-    return extract.extract_match_days(Tables(spark, tables_dir).landed_pages)
+    return extract.extract_match_days(Tables(spark, tables_dir).landed_pages, _reporting(_store(spark, store), "match_days"))
 
 
-def extract_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_matches(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Cleaned match records of every valid landed match-day page, after manual fixes."""
     t = Tables(spark, tables_dir)
-    return extract.extract_matches(t.landed_pages, t.match_fixes)
+    return extract.extract_matches(t.landed_pages, t.match_fixes, _reporting(_store(spark, store), "matches"))
 
 
-def extract_player_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_player_prices(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """One record per player row of every valid landed price-list page."""
-    return extract.extract_player_prices(Tables(spark, tables_dir).landed_pages)
+    return extract.extract_player_prices(Tables(spark, tables_dir).landed_pages, _reporting(_store(spark, store), "player_prices"))
 
 
 def extract_player_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,9 +83,9 @@ def impute_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.impute_grades(Tables(spark, tables_dir).landed_pages)
 
 
-def extract_roster_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_roster_values(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Player values of every valid landed second-provider roster page."""
-    return extract.extract_roster_values(Tables(spark, tables_dir).landed_pages)
+    return extract.extract_roster_values(Tables(spark, tables_dir).landed_pages, _reporting(_store(spark, store), "roster_values"))
 
 
 def apply_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,11 +208,10 @@ def audit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_staging(spark: SparkSession, tables_dir: str, store: Store | None = None,
                  reset_on_drift: bool = False, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Every match batch applied in order: validated, bad rows quarantined, the rest upserted."""
-    staged, quarantined = staging.load_match_batches(Tables(spark, tables_dir).match_rows, reset_on_drift)
     s = _store(spark, store)
+    staged, quarantined = staging.load_match_batches(Tables(spark, tables_dir).match_rows, s.read("st_match"), reset_on_drift)
     s.write(quarantined, "quarantine_st_match")
-    stored = s.read("st_match")
-    written = s.write(staged if stored is None else staging.upsert(stored, staged, staging.MATCH_KEY), "st_match")
+    written = s.write(staged, "st_match").select(*staging.MATCH_COLUMNS)
     s.log(refresh_rows(spark, {"st_match": written}, run_time))
     return written
 
@@ -445,6 +455,17 @@ def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.league_table(w.matches, w.match_days)
 
 
+def team_ratings(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Elo rating of every team after each date on which it played, over all seasons."""
+    return ratings.team_ratings(Warehouse(spark, tables_dir).matches, _store(spark, store).write)
+
+
+def listed_at_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every appearance with the player's price, role and team as listed on the day."""
+    w = Warehouse(spark, tables_dir)
+    return listings.listed_at_match(w.appearances, w.matches, w.snapshots)
+
+
 def late_goals(spark: SparkSession, tables_dir: str, from_minute: int = 76) -> DataFrame:
     """Per season and team, late goals and the points they won or cost."""
     w = Warehouse(spark, tables_dir)

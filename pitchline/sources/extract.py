@@ -28,6 +28,7 @@ from pitchline.functions.columns import (
     MATCH_STATUS_MAP,
     collapse_whitespace,
     decimal_comma,
+    decimal_number,
     is_one_json_value,
     json_value,
     map_lookup,
@@ -43,6 +44,14 @@ from pitchline.sources import html_pages
 PAGE_COLUMNS = ["page_id", "feed", "season_code", "season_id", "match_day_id", "load_ts", "ingest_seq"]
 
 
+#: What an extractor does with its page table, valid and invalid pages alike, before it takes the rows from it.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def same(pages: DataFrame) -> DataFrame:
+    return pages
+
+
 def feed_pages(landed: DataFrame, feed: str) -> DataFrame:
     """Landed pages of one feed; the filter reaches the Parquet scan."""
     return landed.filter(F.col("feed") == feed).select(*PAGE_COLUMNS, "body")
@@ -116,9 +125,9 @@ def home_pages(landed: DataFrame) -> DataFrame:
     return _typed_home_pages(feed_pages(landed, "home"))
 
 
-def extract_seasons(landed: DataFrame) -> DataFrame:
+def extract_seasons(landed: DataFrame, keep: Keep = same) -> DataFrame:
     """One row per season option of each valid home page."""
-    return explode_entries(home_pages(landed), ["page_id"]).select(
+    return explode_entries(keep(home_pages(landed)), ["page_id"]).select(
         "page_id", "position", "season_year_start", "season_code")
 
 
@@ -152,7 +161,7 @@ def price_pages(landed: DataFrame, strict: bool = False) -> DataFrame:
         player_code_from_url(e["href"]).alias("code_fpi"),
         role_code(e["role"]).alias("role"),
         F.trim(e["price_initial"]).try_cast("int").alias("price_initial"),
-        F.trim(e["price_current"]).try_cast("double").alias("price_current"),
+        decimal_number(e["price_current"]).alias("price_current"),
     )))
     checks = [
         (F.exists("entries", lambda e: e["role"].isNull()), "unknown role"),
@@ -168,8 +177,8 @@ def price_pages(landed: DataFrame, strict: bool = False) -> DataFrame:
     return _with_error(typed, checks)
 
 
-def extract_player_prices(landed: DataFrame) -> DataFrame:
-    rows = explode_entries(price_pages(landed), ["page_id", "season_id"])
+def extract_player_prices(landed: DataFrame, keep: Keep = same) -> DataFrame:
+    rows = explode_entries(keep(price_pages(landed)), ["page_id", "season_id"])
     return rows.select("page_id", "position", "season_id", "team_id", "name", "code_fpi", "role",
                        "price_initial", "price_current")
 
@@ -329,8 +338,8 @@ def season_pages(landed: DataFrame, strict: bool = False) -> DataFrame:
     return _with_error(typed, checks).drop("_year", "_bad_json")
 
 
-def extract_match_days(landed: DataFrame) -> DataFrame:
-    rows = explode_entries(season_pages(landed), ["page_id"])
+def extract_match_days(landed: DataFrame, keep: Keep = same) -> DataFrame:
+    rows = explode_entries(keep(season_pages(landed)), ["page_id"])
     return rows.select("page_id", "position", "season_code_serie_a_api", "season_year_start", "code_serie_a_api",
                        "number", "status")
 
@@ -455,8 +464,9 @@ EXTRACTED_MATCH_COLUMNS = [
 ]
 
 
-def extract_matches(landed: DataFrame, fixes: DataFrame) -> DataFrame:
+def extract_matches(landed: DataFrame, fixes: DataFrame, keep: Keep = same) -> DataFrame:
     pages, cleaned = match_pages(landed, fixes)
+    pages = keep(pages)
     valid = pages.filter(F.col("error").isNull()).select("page_id")
     return cleaned.join(valid, "page_id", "left_semi").select(*EXTRACTED_MATCH_COLUMNS)
 
@@ -495,8 +505,8 @@ def roster_pages(landed: DataFrame, strict: bool = False) -> DataFrame:
     return _with_error(typed, checks).drop("_bad_json")
 
 
-def extract_roster_values(landed: DataFrame) -> DataFrame:
-    rows = explode_entries(roster_pages(landed), ["page_id", "load_ts", "season_id"])
+def extract_roster_values(landed: DataFrame, keep: Keep = same) -> DataFrame:
+    rows = explode_entries(keep(roster_pages(landed)), ["page_id", "load_ts", "season_id"])
     return rows.select("page_id", "position", "load_ts", "season_id", "team_id", "code_fm", "name", "role", "value")
 
 
