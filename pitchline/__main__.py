@@ -24,6 +24,11 @@ from pitchline.plans import queries
 from pitchline.sources.store import Store
 
 
+SPLIT_CONF = "spark.sql.files.maxPartitionBytes"
+#: Pages compress about 16 to 1, so this much of a file is as much text as other tables have in a usual split.
+PAGE_SPLIT = "8m"
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pitchline")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"pitchline-{args.command}").getOrCreate()
+    if not spark.sparkContext.getConf().contains(SPLIT_CONF):
+        spark.conf.set(SPLIT_CONF, PAGE_SPLIT)
     store = Store(spark, args.out)
     now = dt.datetime.now().replace(microsecond=0)
     if args.command == "update":
