@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.tables import saved
+from pitchline.llm.tables import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest node it knows, so a chain of n nodes needs about log(n) steps and the number of links
     never grows. Only counts reach the driver.
     """
-    links = saved(
+    links = written(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     before = None
     while (now := _state(links)) != before:
         before = now
-        links = saved(_hang_smaller(_hang_larger(links)))
+        links = written(_hang_smaller(_hang_larger(links)))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct()
     )

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.llm.components import connected_components
-from pitchline.llm.tables import saved
+from pitchline.llm.tables import written
 from pitchline.llm.word_hashes import hashed_words, mix, shingles
 
 MISSED_AT_THRESHOLD = 2e-5
@@ -52,23 +52,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chunks = chunks_for(percent)
-    signed = saved(docs.mapInArrow(_signer(chunks, words), _SIGNED))
+    signed = written(docs.mapInArrow(_signer(chunks, words), _SIGNED))
     equal = ["n_shingles", "set_sum", "set_xor"]
-    classes = saved(
+    classes = written(
         signed.filter("n_shingles > 0")
         .groupBy(*equal)
         .agg(F.min("doc_id").alias("first_id"), F.first("chunks").alias("chunks"))
     )
-    members = saved(_shared_keys(classes.filter("first_id is not null"), chunks))
+    members = written(_shared_keys(classes.filter("first_id is not null"), chunks))
     signs = classes.select(F.col("first_id").alias("doc"), F.col("n_shingles").alias("n"), "chunks")
 
-    pairs = saved(_near_smallest(members, signs, chunks, percent))
+    pairs = written(_near_smallest(members, signs, chunks, percent))
     near = _similar(pairs, _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent)
-    groups = saved(connected_components(near))
-    pairs = saved(_near_smallest(_strays(members, groups), signs, chunks, percent))
+    groups = written(connected_components(near))
+    pairs = written(_near_smallest(_strays(members, groups), signs, chunks, percent))
     near = near.union(_similar(pairs, _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent))
-    groups = saved(connected_components(near))
-    apart = saved(_apart(_grouped(members, groups), ["slot", "key"]).select("doc", "part").distinct())
+    groups = written(connected_components(near))
+    apart = written(_apart(_grouped(members, groups), ["slot", "key"]).select("doc", "part").distinct())
     sets = _sets(docs, apart.select(F.col("doc").alias("doc_id")), words)
     across = _similar(_sharing_rare(apart.join(sets, "doc"), percent), sets, percent)
     groups = connected_components(near.union(across))
@@ -191,7 +191,7 @@ def _strays(members: DataFrame, groups: DataFrame) -> DataFrame:
 
     Every slot prefers other documents, so a stray meets several of a large group instead of all.
     """
-    rows = saved(_apart(_grouped(members, groups), ["slot", "key"]))
+    rows = written(_apart(_grouped(members, groups), ["slot", "key"]))
     heads = rows.filter("part = main").groupBy("slot", "key").agg(F.max_by("doc", F.xxhash64("doc", "slot")).alias("head"))
     return rows.filter("part <> main").join(heads, ["slot", "key"])
 
@@ -209,20 +209,20 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
     items = sets.select("doc", "part", n.alias("n"), F.explode("items").alias("item"))
     often = items.groupBy("item").agg(F.count("*").alias("docs")).filter("docs > 1")
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
-    rare = saved(
+    rare = written(
         items.join(often, "item")
         .groupBy("doc", "part", "n")
         .agg(F.array_sort(F.collect_list(F.struct("docs", "item"))).alias("shared"))
         .filter(first > 0)
         .select("doc", "part", "n", F.size("shared").alias("s"), F.posexplode(F.slice("shared", F.lit(1), first.cast("int"))["item"]).alias("place", "item"))
     )
-    rows = saved(_apart(rare, ["item"]).join(sets.select("doc", "sketch"), "doc"))
+    rows = written(_apart(rare, ["item"]).join(sets.select("doc", "sketch"), "doc"))
     x, y = rows.filter("part <> main").alias("x"), rows.alias("y")
     once = (F.col("y.part") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))
     most = F.least(F.col("x.s") - F.col("x.place"), F.col("y.s") - F.col("y.place"))
     enough = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
     met = (F.col("x.item") == F.col("y.item")) & (F.col("x.part") != F.col("y.part")) & once & enough & _near("sketch", SKETCH // 64, 1, percent)
-    return saved(x.join(y, met).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
+    return written(x.join(y, met).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
 
 
 def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -238,14 +238,14 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                     [batch.column(0).slice(first, len(found)), pa.array(found, pa.list_(pa.int64())), sketch], names=["doc", "items", "sketch"]
                 )
 
-    return saved(docs.join(ids.distinct(), "doc_id", "left_semi").mapInArrow(sets, "doc long, items array<long>, sketch array<long>"))
+    return written(docs.join(ids.distinct(), "doc_id", "left_semi").mapInArrow(sets, "doc long, items array<long>, sketch array<long>"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have enough in common."""
     both = F.size(F.array_intersect("x.items", "y.items"))
     union = F.size("x.items") + F.size("y.items") - both
-    return saved(
+    return written(
         pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc"))
         .join(sets.alias("y"), F.col("b") == F.col("y.doc"))
         .filter(100 * both >= percent * union)
