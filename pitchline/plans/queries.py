@@ -17,7 +17,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.operators import gaps, linkage, listings, match_goals, quality, ratings, reports, squad, staging, warehouse
+from pitchline.operators import (
+    drift, gaps, history, keepers, linkage, listings, match_goals, quality, ratings, reports, squad, staging, strength, warehouse,
+)
+from pitchline.operators import price_levels as levels
 from pitchline.operators.refresh_log import log_refresh as append_log_rows
 from pitchline.operators.refresh_log import ntz_literal, refresh_rows
 from pitchline.operators.refresh_log import table_freshness as freshness_of
@@ -177,6 +180,17 @@ def upsert_last_wins(spark: SparkSession, tables_dir: str, store: Store | None =
     return _store(spark, store).write(merged, "st_fpi_player_match_merged")
 
 
+def grade_versions(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Every version of the staged grades with the load batches between which it was current."""
+    valid = staging.valid_grade_rows(Tables(spark, tables_dir).grade_rows)
+    return _store(spark, store).write(history.versions(valid, staging.GRADE_KEY), "st_fpi_player_match_versions")
+
+
+def grade_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load batch and grade series, how far its grades lie from all earlier ones."""
+    return drift.grade_drift(staging.valid_grade_rows(Tables(spark, tables_dir).grade_rows))
+
+
 def append_snapshot(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Every valid price-list load kept as a snapshot, written partitioned by load date."""
     snapshots = staging.price_snapshots(Tables(spark, tables_dir).price_rows)
@@ -507,6 +521,35 @@ def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.roster_changes(rosters, w.season)
 
 
+def price_levels(spark: SparkSession, tables_dir: str, penalty: float = 20.0) -> DataFrame:
+    """Periods in which each player's price kept a steady level, over all seasons."""
+    return levels.price_levels(Warehouse(spark, tables_dir).snapshots, penalty)
+
+
+def expected_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals that each side of a completed match was to be expected to score, by both teams' season."""
+    return strength.expected_goals(Warehouse(spark, tables_dir).matches)
+
+
+def schedule_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength of every team of a season and of the opponents that it has met so far."""
+    return strength.schedule_strength(Warehouse(spark, tables_dir).matches)
+
+
+def keeper_pairs(spark: SparkSession, tables_dir: str, year: int = 2023, series: str = "FPI") -> DataFrame:
+    """Every goalkeeper of a season with the partner whose good days best fill the bad ones."""
+    w = Warehouse(spark, tables_dir)
+    in_goal = w.appearances.filter("role = 'G'")
+    bonus = warehouse.ft_player_match(w.grades, w.weights, in_goal)
+    grades = warehouse.ft_player_grade(w.grades, in_goal).filter(F.col("data_source_id") == series)
+    season = w.match_days.join(w.seasons.filter(F.col("year_start") == year).select("season_id"), "season_id", "left_semi")
+    scores = (
+        bonus.join(grades, warehouse.APPEARANCE_KEY).join(season.select("match_day_id"), "match_day_id")
+        .select("player_id", "match_day_id", (F.col("grade") + F.col("fanta_bonus_total")).alias("score"))
+    )
+    return keepers.keeper_pairs(_store(spark, None).write(scores, "keeper_scores"))
+
+
 # --------------------------------------------------------------------------- player linkage
 
 def match_name_role(spark: SparkSession, tables_dir: str) -> DataFrame:
