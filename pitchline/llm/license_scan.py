@@ -110,11 +110,13 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, l
     sentence of a file may be its notice, alone or with its neighbours; the best match of at least ``least`` counts, ties by name. A file called LICENSE,
     LICENCE or COPYING (with any ending) also speaks for its directory and all below that have no nearer one.
     Returns for each row ``path``, ``license`` (null if none), ``found_in`` (the file or the licence file that names it) and
-    ``score``. Null and empty texts have no notice of their own; a null path inherits nothing. Where a directory has
+    ``score``. Null and empty texts have no notice of their own; a null path inherits nothing. Rows that share a path each keep their own notice. Where a directory has
     several licence files, the best match speaks for it.
     """
     files = files.select(F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text"))
-    own = saved(files.select("path").join(_best_notices(files, templates, least), "path", "left"))
+    # Paths may be null or repeated, so a notice belongs to the path and text that it was found in.
+    files = files.withColumn("file", F.xxhash64(F.col("path").isNull(), "path", "text"))
+    own = saved(files.select("path", "file").join(_best_notices(files, templates, least), "file", "left").drop("file"))
     directory = F.regexp_extract("path", r"\A(.*)/[^/]*\z", 1)
     named = F.col("path").rlike(r"(?i)(\A|/)(licen[sc]e|copying)(\.[^/]*)?\z")
     spoken = (
@@ -144,7 +146,7 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, l
 
 
 def _blocks(files: DataFrame) -> DataFrame:
-    """``path`` and ``terms`` of each line or sentence with a licence word, alone and with up to three neighbours."""
+    """``file`` and ``terms`` of each line or sentence with a licence word, alone and with up to three neighbours."""
     text = lower_ascii(F.col("text"))
     plain = F.replace(F.translate(F.concat(text, F.lit(" ")), _MARKS, " " * len(_MARKS)), F.lit("\n"), F.lit(" \n "))
     for found, put in _SPELLINGS:
@@ -155,16 +157,16 @@ def _blocks(files: DataFrame) -> DataFrame:
     around = lambda at: F.array(*(joined(at, n) for n in (1, 2, 3, 4)), *(joined(F.greatest(at - 1, F.lit(1)), n) for n in (2, 3, 4)))
     return (
         files.filter(reduce(Column.__or__, (text.contains(sign) for sign in _SIGNS)))
-        .select("path", F.filter(F.split(plain, r"\n|\. "), lambda part: F.trim(part) != "").alias("parts"))
+        .select("file", F.filter(F.split(plain, r"\n|\. "), lambda part: F.trim(part) != "").alias("parts"))
         .filter(F.size("parts") > 0)
-        .select("path", F.filter(F.sequence(F.lit(1), F.size("parts")), lambda at: told(F.get("parts", at - 1))).alias("places"), "parts")
-        .select("path", F.explode(F.array_distinct(F.flatten(F.transform("places", around)))).alias("block"))
-        .select("path", F.array_except(F.split("block", " +"), F.lit(["", *_COMMON])).alias("terms"))
+        .select("file", F.filter(F.sequence(F.lit(1), F.size("parts")), lambda at: told(F.get("parts", at - 1))).alias("places"), "parts")
+        .select("file", F.explode(F.array_distinct(F.flatten(F.transform("places", around)))).alias("block"))
+        .select("file", F.array_except(F.split("block", " +"), F.lit(["", *_COMMON])).alias("terms"))
     )
 
 
 def _best_notices(files: DataFrame, templates: Sequence[Template], least: float) -> DataFrame:
-    """For each ``path`` with a notice, ``own``: the template (``score``, ``license``) most like one of its blocks.
+    """For each ``file`` with a notice, ``own``: the template (``score``, ``license``) most like one of its blocks.
 
     Terms weigh by how few blocks of all files have them. Terms of no template count as one term there: each is rare, but
     nearly every block has some, and the name of a project must not outweigh that of its licence.
@@ -195,9 +197,9 @@ def _best_notices(files: DataFrame, templates: Sequence[Template], least: float)
     ))
     return (
         blocks.withColumn("norm", norm)
-        .select("path", F.array_min(F.filter(matches, lambda m: m["far"] <= -least)).alias("best"))
+        .select("file", F.array_min(F.filter(matches, lambda m: m["far"] <= -least)).alias("best"))
         .filter("best is not null")
-        .groupBy("path")
+        .groupBy("file")
         .agg(F.min("best").alias("best"))
-        .select("path", F.struct((-F.col("best.far")).alias("score"), F.col("best.license").alias("license")).alias("own"))
+        .select("file", F.struct((-F.col("best.far")).alias("score"), F.col("best.license").alias("license")).alias("own"))
     )
