@@ -7,6 +7,7 @@ fix how the two lie against each other; the words around are then compared one b
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -20,6 +21,10 @@ from pitchline.llm.word_hashes import hashed_words, mix
 
 # Positions of twelve words in a row that count (1) or are ignored (0).
 MASKS = ("111010110011", "110110101101", "101101110110", "110011011011")
+# These masks meet any two exchanged words of items from 17 words on. The first twelve words of shorter items also go through masks that count
+# two of four groups of positions each: two exchanged words lie in two groups at most, and one mask ignores both.
+HALF_MASKS = tuple("".join("01"[k % 4 in counted] for k in range(12)) for counted in itertools.combinations(range(4), 2))
+BRIEF = range(12, 17)
 MOST_FILTER_BITS = 1 << 27
 
 
@@ -29,7 +34,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: int = 1
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other columns are ignored. Case and
     ASCII punctuation don't count. Along every alignment that a seed hit proposes, the best stretch scores 1 for an
     equal word and minus ``mismatch`` for another; ``min_score`` makes it a passage, or less for a short item, so that
-    it may have two words exchanged. Items of fewer than twelve words must stand there whole and unchanged. Returns one row per document
+    any two of its words may be exchanged. Items of fewer than twelve words must stand there whole and unchanged. Returns one row per document
     and item, of its best alignment: ``doc_id``, ``item_id``, ``score``, ``item_words``. Null and empty texts
     match nothing; rows without id are left out. Documents without a passage have no row.
 
@@ -40,7 +45,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: int = 1
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
     item_texts = items.mapInArrow(_words, "item_id long, ours array<long>")
     width = len(MASKS[0])
-    short = [n for (n,) in item_texts.select(F.size("ours").alias("n")).filter(F.col("n").between(1, width - 1)).distinct().collect()]
+    short = [n for (n,) in item_texts.select(F.size("ours").alias("n")).filter(F.col("n").between(1, BRIEF[-1])).distinct().collect()]
     seeds = saved(items.filter("item_id is not null").mapInArrow(_seeds(None, short), "item_id long, place int, seed long"))
     bits = 1 << min(MOST_FILTER_BITS.bit_length() - 1, max(16, math.ceil(math.log2(1 + 64 * seeds.count()))))
     slots = seeds.select(F.pmod("seed", F.lit(bits)).alias("slot"))
@@ -80,12 +85,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_score: int = 1
 def _seeds(known, short):
     """Yields (id, place of the window, seed); with a filter, only seeds that it may hold.
 
-    ``short`` has the lengths of items shorter than a mask: such an item is one seed of all its words.
+    ``short`` has the lengths of all short items. One shorter than a mask is one seed of all its words.
     """
     width = len(MASKS[0])
-    shapes = [(m, width, [k for k in range(width) if mask[k] == "1"]) for m, mask in enumerate(MASKS)]
-    shapes += [(len(MASKS) + n, n, range(n)) for n in short]
-    factors = mix(np.arange(1, width * (len(MASKS) + width) + 1, dtype=np.uint64)) | np.uint64(1)
+    masks = MASKS + HALF_MASKS if set(short) & set(BRIEF) else MASKS
+    # Number, words, positions that count, and the lengths of the items that have it as one seed (else all have one for each window).
+    shapes = [(m, width, [k for k in range(width) if mask[k] == "1"], None if m < len(MASKS) else BRIEF) for m, mask in enumerate(masks)]
+    shapes += [(len(MASKS + HALF_MASKS) + n, n, range(n), [n]) for n in short if n < width]
+    factors = mix(np.arange(1, width * (len(MASKS + HALF_MASKS) + width) + 1, dtype=np.uint64)) | np.uint64(1)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["item_id", "place", "seed"] if known is None else ["doc_id", "at", "seed"]
@@ -93,10 +100,10 @@ def _seeds(known, short):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, words, bounds in hashed_words(batch.column(1), punctuation=False):
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                for m, span, counted in shapes:
+                for m, span, counted, lengths in shapes:
                     windows = np.flatnonzero(row[: len(row) - span + 1] == row[span - 1 :]) if len(row) >= span else np.empty(0, int)
-                    if known is None and span < width:
-                        windows = windows[np.diff(bounds)[row[windows]] == span]
+                    if known is None and lengths:
+                        windows = windows[(windows == bounds[row[windows]]) & np.isin(np.diff(bounds)[row[windows]], lengths)]
                     seed = np.full(len(windows), m, np.uint64)
                     for k in counted:
                         seed += words[windows + k] * factors[m * width + k]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -89,6 +90,16 @@ def test_short_benchmark_items_are_found(spark):
     assert found == {(1, 8): 9, (2, 9): 5}
 
 
+@pytest.mark.parametrize("words", range(12, 19))
+def test_any_two_words_of_an_item_may_be_exchanged(spark, words):
+    item = prose(50 + words, words)
+    places = list(itertools.combinations(range(words), 2))
+    docs = [(n, " ".join(prose(100 + n, 30) + ["other" if k in pair else w for k, w in enumerate(item)] + prose(300 + n, 30))) for n, pair in enumerate(places)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id for r in benchmark_passages(table(spark, [*docs, (999, " ".join(prose(999, 3000)))]), benchmark).collect()}
+    assert found == set(range(len(places)))
+
+
 def test_repeated_lines(spark):
     rows = [(i, f"own {i}\n  MENU\t\n\nlast") for i in range(3)] + [(3, "menu"), (4, None), (5, "last\nlast"), (5, "last\nlast")]
     out = drop_repeated_lines(table(spark, rows), min_docs=4).collect()
@@ -173,6 +184,14 @@ def test_licenses_come_from_the_nearest_directory(spark):
     assert out[None] == (None, None)
 
 
+def test_licenses_of_files_without_path_or_with_the_same(spark):
+    rows = [(None, "MIT License"), (None, "int x;"), (None, None), ("a.c", "Licensed under CC BY 4.0"), ("a.c", "ISC License"), ("a.c", "ISC License"), ("a.c", None)]
+    files = spark.createDataFrame([(*r, 0.5, "x") for r in rows], "path string, text string, score double, own string")
+    out = sorted((r.path or "", r.license or "") for r in scan_licenses(files).collect())
+    assert out == [("", ""), ("", ""), ("", "MIT"), ("a.c", ""), ("a.c", "CC-BY-4.0"), ("a.c", "ISC"), ("a.c", "ISC")]
+    assert scan_licenses(files.filter("false")).count() == 0
+
+
 def test_licenses_of_usual_headers_and_versions(spark):
     gpl = """/* This program is free software; you can redistribute it and/or modify
  * it under the terms of the GNU General Public License as published by
