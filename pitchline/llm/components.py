@@ -37,7 +37,7 @@ def _state(links: DataFrame) -> tuple:
 def _hang_larger(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
     smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-    return both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _hang_smaller(links: DataFrame) -> DataFrame:

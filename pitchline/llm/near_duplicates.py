@@ -66,12 +66,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     near = _similar(pairs, _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent)
     groups = written(connected_components(near))
     pairs = written(_near_smallest(_strays(members, groups), signs, chunks, percent))
-    near = near.union(_similar(pairs, _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent))
-    groups = written(connected_components(near))
+    near = _similar(pairs, _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent)
+    groups = written(connected_components(_joined(groups, near)))
     apart = written(_apart(_grouped(members, groups), ["slot", "key"]).select("doc", "part").distinct())
     sets = _sets(docs, apart.select(F.col("doc").alias("doc_id")), words)
     across = _similar(_sharing_rare(apart.join(sets, "doc"), percent), sets, percent)
-    groups = connected_components(near.union(across))
+    groups = connected_components(_joined(groups, across))
 
     named = classes.join(groups, classes.first_id == groups.node, "left").select(
         *equal, F.coalesce("component_id", "first_id").alias("component_id")
@@ -168,6 +168,11 @@ def _near_smallest(members: DataFrame, signs: DataFrame, chunks: int, percent: i
     )
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Earlier groups, as links to their smallest document, and new links."""
+    return groups.select(F.col("node").alias("a"), F.col("component_id").alias("b")).union(links)
+
+
 def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(groups, F.col("doc") == F.col("node"), "left").select(
         "slot", "key", "doc", F.coalesce("component_id", "doc").alias("part")
