@@ -74,37 +74,45 @@ def explode_entries(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- HTML pages
 
+# Pages that a worker turns into one Arrow batch.
+PAGES_AT_ONCE = 8
+
+
 def _read_html(pages: DataFrame, reader: Callable[[str], tuple[list[dict], str | None]],
                fields: list[str]) -> DataFrame:
     """Run an HTML reader over each page in a Python worker; one output row per page.
 
-    The worker receives Arrow batches: only the body text is turned into Python strings, and
-    the context columns pass through as the same Arrow arrays, so their types and NULLs are
-    kept exactly and no join back is needed.
+    Files hold many pages, so the tasks that read them deal the pages out to all cores first. The worker receives
+    Arrow batches: only the body text is turned into Python strings, and the context columns pass
+    through as the same Arrow arrays, so their types and NULLs are kept exactly and no join back
+    is needed.
     """
     context = [f for f in pages.schema.fields if f.name != "body"]
     entry_type = StructType([StructField(name, StringType()) for name in fields])
     schema = StructType(context + [StructField("entries", ArrayType(entry_type)), StructField("error", StringType())])
     names = [f.name for f in context]
+    at_once = PAGES_AT_ONCE
 
     def read(batches):
         import pyarrow as pa
 
-        arrow_entry = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
-        for batch in batches:
-            entries, errors = [], []
-            for body in batch.column("body").to_pylist():
+        for batch in (b.slice(first, at_once) for b in batches for first in range(0, b.num_rows, at_once)):
+            values, ends, errors = [[] for _ in fields], [0], []
+            for body in batch.column("body"):
                 try:
-                    found, error = reader(body)
+                    found, error = reader(body.as_py())
                 except Exception as exc:
                     found, error = [], f"unreadable page: {type(exc).__name__}"
-                entries.append([{k: (None if e.get(k) is None else str(e[k])) for k in fields} for e in found])
+                for name, texts in zip(fields, values):
+                    texts += [None if (v := e.get(name)) is None else str(v) for e in found]
+                ends.append(ends[-1] + len(found))
                 errors.append(error)
+            entries = pa.StructArray.from_arrays([pa.array(texts, type=pa.string()) for texts in values], names=fields)
             columns = [batch.column(n) for n in names]
-            columns += [pa.array(entries, type=arrow_entry), pa.array(errors, type=pa.string())]
+            columns += [pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), entries), pa.array(errors, type=pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, "entries", "error"])
 
-    return pages.mapInArrow(read, schema)
+    return pages.repartition("page_id").mapInArrow(read, schema)
 
 
 def _typed_home_pages(pages: DataFrame) -> DataFrame:
