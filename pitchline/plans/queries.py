@@ -91,10 +91,10 @@ def extract_roster_values(spark: SparkSession, tables_dir: str, store: Store | N
     return extract.extract_roster_values(Tables(spark, tables_dir).landed_pages, _reporting(_store(spark, store), "roster_values"))
 
 
-def apply_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_overrides(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Coach fields and minutes played of each landed match entry after manual fixes."""
     t = Tables(spark, tables_dir)
-    return extract.apply_overrides(t.landed_pages, t.match_fixes)
+    return extract.apply_overrides(t.landed_pages, t.match_fixes, _store(spark, store).write)
 
 
 def _page_verdicts(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
