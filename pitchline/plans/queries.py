@@ -68,7 +68,8 @@ def extract_match_days(spark: SparkSession, tables_dir: str, store: Store | None
 def extract_matches(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
     """Cleaned match records of every valid landed match-day page, after manual fixes."""
     t = Tables(spark, tables_dir)
-    return extract.extract_matches(t.landed_pages, t.match_fixes, _reporting(_store(spark, store), "matches"))
+    s = _store(spark, store)
+    return extract.extract_matches(t.landed_pages, t.match_fixes, _reporting(s, "matches"), s.write)
 
 
 def extract_player_prices(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
