@@ -8,6 +8,8 @@ import re
 import pytest
 
 from pitchline.plans import queries
+from pitchline.sources.extract import feed_pages
+from pitchline.sources.store import Store
 
 PYTHON_NODES = re.compile(r"MapInArrow|MapInPandas|FlatMapCoGroupsInPandas|ArrowEvalPython|BatchEvalPython|PythonUDF")
 
@@ -47,3 +49,25 @@ def test_feed_filter_and_columns_reach_the_page_scan(spark, sf001):
 def test_json_pages_are_validated_without_a_shuffle(spark, sf001):
     plan = _plan(queries.extract_roster_values(spark, sf001))
     assert "Exchange" not in plan
+
+
+def test_grades_pages_are_dealt_out_before_they_are_read(spark, sf001):
+    plan = _plan(queries.extract_player_matches(spark, sf001))
+    assert "hashpartitioning(page_id" in plan.split("MapInArrow", 1)[1]
+
+
+def test_half_of_the_cores_read_landed_pages_at_a_time(spark, sf001, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{sf001}/landed_pages.parquet").repartition(4 * cores).write.parquet(str(tmp_path / "pages"))
+    with_many_files = spark.read.parquet(str(tmp_path / "pages"))
+    assert feed_pages(with_many_files, "roster").rdd.getNumPartitions() <= max(1, cores // 2)
+
+
+@pytest.mark.parametrize("name, table", [
+    ("apply_overrides", "parsed_pages_match_day"), ("extract_matches", "parsed_pages_match_day"),
+    ("ingest_matches", "parsed_pages_match_day"), ("ingest_rosters", "parsed_pages_roster"),
+])
+def test_json_pages_are_written_before_their_values_are_filtered(spark, sf001, tmp_path, name, table):
+    store = Store(spark, str(tmp_path / "wh"))
+    getattr(queries, name)(spark, sf001, store)
+    assert store.exists(table)
