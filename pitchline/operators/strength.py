@@ -7,6 +7,7 @@ by the league, not by the matches or loads behind them.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -46,7 +47,7 @@ def _fit_season(pairs: pd.DataFrame) -> pd.DataFrame:
     """Newton's method on the logarithms of attack, defence and home factor.
 
     A team that never scores has an attack of zero, whose logarithm falls by about one in each step; its means
-    converge all the same.
+    converge all the same. The equations of a step are solved without their matrix, whose size is the square of the number of teams.
     """
     teams, codes = np.unique(np.concatenate([pairs.home_team_id, pairs.away_team_id]).astype(str), return_inverse=True)
     n, (home, away) = len(teams), np.split(codes, 2)
@@ -66,14 +67,15 @@ def _fit_season(pairs: pd.DataFrame) -> pd.DataFrame:
     means = np.exp(logs[used].sum(axis=0))
     for _ in range(500):
         expected = games * means
-        slope, curve = np.zeros(size), np.zeros((size, size))
-        for a in used:
-            np.add.at(slope, a, goals - expected)
-            for b in used:
-                np.add.at(curve, (a, b), expected)
+
+        def by_parameter(values):
+            return sum(np.bincount(a, values, size) for a in used)[:-1]
+
         # Attack and defence can trade a common factor; the small ridge picks one of these equal solutions.
-        step = np.zeros(size)
-        step[:-1] = np.linalg.solve(curve[:-1, :-1] + 1e-9 * np.eye(size - 1), slope[:-1])
+        def curve(step):
+            return by_parameter(expected * np.append(step, 0)[used].sum(axis=0)) + 1e-9 * step
+
+        step = np.append(_conjugate_gradients(curve, by_parameter(expected) + 1e-9, by_parameter(goals - expected)), 0)
         now, share = loss(logs), 1.0
         while not loss(logs + share * step) <= now + 1e-9 * (1 + abs(now)) and share > 1e-9:
             share /= 2
@@ -85,6 +87,24 @@ def _fit_season(pairs: pd.DataFrame) -> pd.DataFrame:
     return pairs[["season_id", "home_team_id", "away_team_id"]].assign(expected_home=expected_home, expected_away=expected_away)
 
 
+def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a symmetric positive system that is known by its products and its diagonal."""
+    found, rest = np.zeros(len(right)), right.copy()
+    way = rest / diagonal
+    size = start = rest @ way
+    for _ in range(10 * len(right)):
+        if size <= 1e-24 * start:
+            break
+        product = multiply(way)
+        length = size / (way @ product)
+        found += length * way
+        rest -= length * product
+        scaled = rest / diagonal
+        size, before = rest @ scaled, size
+        way = scaled + size / before * way
+    return found
+
+
 def schedule_strength(matches: DataFrame) -> DataFrame:
     """How strong each team's opponents of a season were so far.
 

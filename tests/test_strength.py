@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from pitchline.operators.strength import expected_goals, schedule_strength
+from pitchline.operators.strength import _fit_season, expected_goals, schedule_strength
 from pitchline.plans.warehouse import Warehouse
 
 SCHEMA = "match_day_id string, home_team_id string, away_team_id string, home_goals int, away_goals int, status string"
@@ -94,3 +96,22 @@ def test_strengths_solve_their_equations(spark, data_root):
     small = made_up(spark, [("S20M01", "AAA", "BBB", 3, 0), ("S20M02", "BBB", "CCC", 0, 0), ("S20M03", "CCC", "AAA", 1, 2)])
     assert_balanced(small.collect(), schedule_strength(small).collect())
     assert schedule_strength(small.filter("false")).count() == 0
+
+
+def test_many_teams_are_fitted_in_little_memory():
+    rng = np.random.default_rng(8)
+    n = 3000
+    teams = np.array([f"T{k:04}" for k in range(n)])
+    home = np.repeat(np.arange(n), 10)
+    away = (home + np.tile(rng.choice(np.arange(1, n), 10, replace=False), n)) % n
+    pairs = pd.DataFrame({"season_id": "S20", "home_team_id": teams[home], "away_team_id": teams[away], "games": 1,
+                          "home_goals": rng.poisson(2, len(home)), "away_goals": rng.poisson(1, len(home))})
+    tracemalloc.start()
+    found = _fit_season(pairs)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 8 * n * n  # one matrix of doubles with a row and a column for each team has 72 MB
+    scored = np.bincount(home, pairs.home_goals, n) + np.bincount(away, pairs.away_goals, n)
+    expected = np.bincount(home, found.expected_home, n) + np.bincount(away, found.expected_away, n)
+    assert expected == pytest.approx(scored, rel=1e-4, abs=1e-4)
+    assert found.expected_home.sum() == pytest.approx(pairs.home_goals.sum())
