@@ -55,13 +55,21 @@ def same(pages: DataFrame) -> DataFrame:
 def feed_pages(landed: DataFrame, feed: str) -> DataFrame:
     """Landed pages of one feed; the filter reaches the Parquet scan.
 
-    Pages compress so well that a task can need more than a gigabyte of memory to read a file of 100 MB, whatever the feed. So
-    only half of the cores read at a time.
+    Pages compress so well that a task can need several gigabytes of memory to read a file of 100 MB, whatever the feed. So
+    only a quarter of the cores read at a time.
     """
-    readers = max(1, landed.sparkSession.sparkContext.defaultParallelism // 2)
+    readers = max(1, landed.sparkSession.sparkContext.defaultParallelism // 4)
     return landed.filter(F.col("feed") == feed).select(*PAGE_COLUMNS, "body").coalesce(readers)
 
 
+def dealt_out(pages: DataFrame) -> DataFrame:
+    """Pages spread over all cores after they are read.
+
+    Spark drops a limit on the readers that a shuffle follows at once, so the shuffle goes by a column computed in between.
+    """
+    return pages.withColumn("_deal", F.xxhash64("page_id")).repartition("page_id", "_deal").drop("_deal")
+
+
 def _with_error(df: DataFrame, checks: list[tuple[Column, str]]) -> DataFrame:
     """Set ``error`` to the first failing check's text, keeping an earlier error."""
     error = F.col("error")
@@ -117,7 +125,7 @@ def _read_html(pages: DataFrame, reader: Callable[[str], tuple[list[dict], str |
             columns += [pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), entries), pa.array(errors, type=pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, "entries", "error"])
 
-    return pages.repartition("page_id").mapInArrow(read, schema)
+    return dealt_out(pages).mapInArrow(read, schema)
 
 
 def _typed_home_pages(pages: DataFrame) -> DataFrame:
@@ -384,16 +392,22 @@ Materialize = Callable[[DataFrame, str], DataFrame]
 
 
 def match_day_entries(landed: DataFrame, materialize: Materialize | None = None) -> tuple[DataFrame, DataFrame]:
-    """(page table with a JSON flag, one row per raw entry of a readable page as a text map)."""
-    pages = feed_pages(landed, "match_day")
+    """(page table with a JSON flag, one row per raw entry of a readable page with its fields as text).
+
+    Pages are dealt out to all cores before they are parsed. Their entries are stored as rows of their own, since a page can hold
+    thousands and readers take many rows at a time.
+    """
+    pages = dealt_out(feed_pages(landed, "match_day"))
     parsed = pages.select(*PAGE_COLUMNS, json_value("body", "struct<data: array<map<string,string>>>")["data"]
                           .alias("_data"))
+    # A page without entries keeps one row, without a position.
+    listed = parsed.select(*PAGE_COLUMNS, F.col("_data").isNull().alias("_bad_json"), F.posexplode_outer("_data").alias("_pos", "_entry"))
+    listed = listed.select(*PAGE_COLUMNS, "_bad_json", (F.col("_pos") + 1).cast("int").alias("position"),
+                           F.struct(*[F.col("_entry")[f].alias(f) for f in MATCH_RAW_FIELDS]).alias("raw"))
     if materialize is not None:
-        parsed = materialize(parsed, "parsed_pages_match_day")
-    entries = parsed.filter(F.col("_data").isNotNull()).select(
-        *PAGE_COLUMNS, F.posexplode("_data").alias("_pos", "raw"))
-    entries = entries.withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
-    return parsed.select(*PAGE_COLUMNS, F.col("_data").isNull().alias("_bad_json")), entries
+        listed = materialize(listed, "parsed_pages_match_day")
+    entries = listed.filter(F.col("position").isNotNull()).select(*PAGE_COLUMNS, "position", "raw")
+    return listed.filter(F.coalesce("position", F.lit(1)) == 1).select(*PAGE_COLUMNS, "_bad_json"), entries
 
 
 def fixes_by_match(fixes: DataFrame) -> DataFrame:
