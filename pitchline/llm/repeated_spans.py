@@ -171,11 +171,8 @@ def _slice_pieces(data: np.ndarray, offsets: np.ndarray, begin: int, length: int
     return least[heads], whole, first + begin, count
 
 
-def _settled(texts: DataFrame, pieces: DataFrame, length: int, most: int) -> DataFrame:
-    """The covered strings (``doc_id``, ``at``, ``count``) of pieces whose bucket holds different ones."""
-    parts = F.ceil(F.col("rows") / most)
-    piece = F.struct("bucket", F.pmod(F.xxhash64("doc_id", "at"), parts).cast("int").alias("part"), (parts > 1).alias("shared"), "at", "count")
-    own = pieces.groupBy("doc_id", F.col("at").bitwiseAND(F.lit(0xFFFF)).alias("version")).agg(F.collect_list(piece).alias("pieces"))
+def _contexts(length: int):
+    """Turns texts with their pieces into one row for each piece, with the text that its strings cover."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few_rows(batches):
@@ -183,10 +180,24 @@ def _settled(texts: DataFrame, pieces: DataFrame, length: int, most: int) -> Dat
             row = np.repeat(np.arange(len(batch)), np.diff(listed.offsets.to_numpy()))
             fields = dict(zip(("bucket", "part", "shared", "at", "count"), listed.flatten().flatten()))
             begin = fields["at"].to_numpy() >> 16
-            text = [memoryview(t.as_buffer()) for t in batch.column(1)]
+            text = _byte_texts(batch.column(1))
             cut = [text[r][b : b + c + length - 1] for r, b, c in zip(row, begin, fields["count"].to_numpy())]
             yield pa.RecordBatch.from_arrays([*fields.values(), batch.column(0).take(pa.array(row)), pa.array(cut, pa.binary())], names=[*fields, "doc_id", "text"])
 
+    return contexts
+
+
+def _byte_texts(texts: pa.Array) -> list[bytes]:
+    """Texts as bytes. Arrow never lets go of a memoryview that it made an array of, so workers would keep every text that they have read."""
+    return [text.as_buffer().to_pybytes() for text in texts]
+
+
+def _settled(texts: DataFrame, pieces: DataFrame, length: int, most: int) -> DataFrame:
+    """The covered strings (``doc_id``, ``at``, ``count``) of pieces whose bucket holds different ones."""
+    parts = F.ceil(F.col("rows") / most)
+    piece = F.struct("bucket", F.pmod(F.xxhash64("doc_id", "at"), parts).cast("int").alias("part"), (parts > 1).alias("shared"), "at", "count")
+    own = pieces.groupBy("doc_id", F.col("at").bitwiseAND(F.lit(0xFFFF)).alias("version")).agg(F.collect_list(piece).alias("pieces"))
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_buckets(batches):
             offsets = np.frombuffer(block["text"].buffers()[1], np.int32)[block["text"].offset :][: len(block) + 1].astype(np.int64)
@@ -208,7 +219,7 @@ def _settled(texts: DataFrame, pieces: DataFrame, length: int, most: int) -> Dat
                 names=["doc_id", "at", "count", "name"],
             )
 
-    cut = _with(texts, own, "inner").select("doc_id", "text", "pieces").mapInArrow(contexts, "bucket long, part int, shared boolean, at long, count int, doc_id long, text binary")
+    cut = _with(texts, own, "inner").select("doc_id", "text", "pieces").mapInArrow(_contexts(length), "bucket long, part int, shared boolean, at long, count int, doc_id long, text binary")
     dealt = cut.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
     found = written(dealt.mapInArrow(settle, "doc_id long, at long, count int, name long"))
     place = F.struct("doc_id", "at")
@@ -249,8 +260,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the spans out of the texts."""
     for batch in _few_rows(batches):
         sizes, spans, kept = [], [], []
-        for text, own in zip(batch.column(1), batch.column(2)):
-            data = memoryview(text.as_buffer())
+        for data, own in zip(_byte_texts(batch.column(1)), batch.column(2)):
             sizes.append(len(data))
             joined: list[dict[str, int]] = []
             for span in sorted(own.as_py() or [], key=lambda s: s["from"]):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
+import pyarrow as pa
 import pytest
 
-from pitchline.llm.repeated_spans import repeated_spans
+from pitchline.llm.repeated_spans import _contexts, _cut, repeated_spans
 
 
 def by_hand(texts, length):
@@ -45,3 +47,19 @@ def test_rows_that_share_an_id(spark):
     found = repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == sorted([(1, text), (1, text), (1, "other "), (2, "")])
     assert repeated_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize(("step", "fields"), [(_cut, {"from": pa.int32(), "to": pa.int32()}), (
+    _contexts(100), {"bucket": pa.int64(), "part": pa.int32(), "shared": pa.bool_(), "at": pa.int64(), "count": pa.int32()})])
+def test_steps_let_go_of_the_texts_they_have_read(step, fields):
+    found = [] if step is _cut else [{"bucket": 1, "part": 0, "shared": False, "at": 0, "count": 5}]
+    listed = pa.array([found] * 50, pa.list_(pa.struct(list(fields.items()))))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array(["made-up text " * 100] * 50), listed], names=["doc_id", "text", "own"])
+
+    def views() -> int:
+        gc.collect()
+        return sum(isinstance(o, memoryview) for o in gc.get_objects())
+
+    before = views()
+    assert [out.num_rows for out in step(iter([batch]))] == [50]
+    assert views() == before
