@@ -4,6 +4,8 @@ Such a model joins neighbouring pieces, best score first, until no join is in it
 encoder here reaches the same result from left to right: take the longest piece at a position
 (Aho-Corasick), check by undoing merges that it can stand beside the piece before it, else try a
 shorter one, and mark positions from which nothing fits so that no way is tried twice.
+
+Words that are new in a number of texts take these steps side by side, as arrays (``WordsAtOnce``).
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -23,6 +26,10 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 #: Entries of each cache of a worker; with the texts they hold, about 20 MB.
 CACHED_WORDS = 50_000
+#: Words from this length on are encoded one by one and not kept.
+LONG_WORD = 40
+#: What is worked on at a time, so that arrays stay small however long texts are.
+CHARACTERS_AT_ONCE, WORDS_AT_ONCE = 2_000_000, 50_000
 
 
 class PieceEncoder:
@@ -69,6 +76,34 @@ class PieceEncoder:
         self.blank = self._packed([BLANK])
         self.words, self.inner, self.blanks = _Cache(self._word), _Cache(self._encode), _Cache(self._blank_run)
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (lib.bos_id(), lib.eos_id()))
+        self.at_once = WordsAtOnce(self.rank, self.parts, self.shorter, self.ids)
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; words that are not known yet are encoded together."""
+        if len(texts) > 1 and sum(map(len, texts)) > CHARACTERS_AT_ONCE:
+            half = len(texts) // 2
+            return self.encode_all(texts[:half]) + self.encode_all(texts[half:])
+        words: set[str] = set()
+        for text in texts:
+            words.update(text.replace(BLANK, " ").split(" "))
+        lined = {w for w in words if "\n" in w} if self.splits_lines else set()
+        inner: set[str] = set()
+        for word in lined:
+            first, *rest = word.split("\n")
+            words.add(first)
+            inner.update(rest)
+        new = self.words.recall(words)
+        self._learn(self.words, new - lined, BLANK)
+        self._learn(self.inner, self.inner.recall(inner), "")
+        self.words.update((w, self._word(w)) for w in new & lined if len(w) < LONG_WORD)
+        return [self.encode(text) for text in texts]
+
+    def _learn(self, cache: _Cache, words: set[str], before: str) -> None:
+        new = [w for w in words if 0 < len(w) < LONG_WORD]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start : start + WORDS_AT_ONCE]
+            found = self.at_once.encode([before + w for w in part])
+            cache.update((w, self._encode(before + w) if ids is None else ids) for w, ids in zip(part, found))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, begin and end ids included."""
@@ -193,13 +228,138 @@ class _Cache(dict):
         out = self.old.get(key)
         if out is None:
             out = self.make(key)
-        if isinstance(key, int) or len(key) < 40:
+        if isinstance(key, int) or len(key) < LONG_WORD:
             if len(self) >= CACHED_WORDS:
-                self.old = dict(self)
-                self.clear()
+                self._age()
             self[key] = out
         return out
 
+    def recall(self, keys: set) -> set:
+        """Make room for the results of all these arguments; returns those that have none yet."""
+        missing = keys.difference(self)
+        if len(self) + len(missing) > CACHED_WORDS:
+            self._age()
+            missing = keys
+        new = missing.difference(self.old)
+        self.update((k, self.old[k]) for k in missing.difference(new))
+        return new
+
+    def _age(self) -> None:
+        self.old = dict(self)
+        self.clear()
+
+
+class WordsAtOnce:
+    """Encodes many words side by side: each turn moves every unfinished word by one piece, on or back.
+
+    Pieces are numbered by age, single characters first, so the younger of two has the larger number.
+    """
+
+    def __init__(self, rank: dict[str, int], parts: dict[str, tuple[str, str]], shorter: dict[str, str | None], ids: dict[str, int]):
+        number = {p: i for i, p in enumerate(sorted(rank, key=rank.__getitem__))}
+        self.size, self.letters = len(number), sum(k < 0 for k in rank.values())
+        self.length = np.array([len(p) for p in number])
+        self.ids = np.array([ids.get(p, 0) for p in number], "<u4")
+        self.shorter = np.array([number.get(shorter[p], -1) for p in number])
+        halves = [parts.get(p, (p, p)) for p in number]
+        self.first, self.last = (np.array([number[h[side]] for h in halves]) for side in (0, 1))
+        joins = {
+            number[p[:k]] * self.size + number[p[k:]]: i
+            for p, i in number.items() for k in range(1, len(p)) if p[:k] in number and p[k:] in number
+        }
+        self.joins, self.joined = pd.Index(list(joins)), np.array([*joins.values(), self.size])
+        #: Characters by code point; -1 for those that the model spells as bytes, and for the blank between words.
+        self.letter = np.full(0x110000, -1, np.int32)
+        for p in number:
+            if len(p) == 1 and p in ids and p != " ":
+                self.letter[ord(p)] = number[p]
+        #: Beginnings of pieces, pieces themselves first, how a character leads from one to the next, and the longest piece in each.
+        starts = dict(number)
+        for p in number:
+            for k in range(2, len(p)):
+                starts.setdefault(p[:k], len(starts))
+        steps = {starts[p[:-1]] * self.letters + number[p[-1]]: i for p, i in starts.items() if len(p) > 1}
+        self.steps, self.reached = pd.Index(list(steps)), np.array(list(steps.values()))
+        self.longest = np.array([next(number[p[:k]] for k in range(len(p), 0, -1) if p[:k] in number) for p in starts])
+        #: Pairs asked for lately, twice their number plus whether they fit.
+        self.asked = np.full(1 << 19, -1)
+
+    def encode(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word, which must not be empty; None if it has characters that are spelled as bytes."""
+        letters = self.letter[np.frombuffer((" ".join(words) + " ").encode("utf-32-le", "surrogatepass"), "<u4")]
+        ends = np.cumsum([len(w) + 1 for w in words]) - 1
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        plain = np.add.reduceat(letters < 0, starts, dtype=np.int64) == 1
+        longest = self._longest(letters)
+        before = np.full(len(letters), -1)  # the piece that ends where a position begins
+        failed = np.zeros(len(letters), bool)
+        at, end = starts[plain], ends[plain]
+        piece = longest[at]
+        while len(at):
+            reach = at + self.length[piece]
+            good = ~failed[reach]
+            ask = np.flatnonzero(good & (before[at] >= 0))
+            good[ask] = self._fit(before[at[ask]], piece[ask])
+            before[reach[good]] = piece[good]
+            at = np.where(good, reach, at)
+            piece = np.where(good, longest[at], self.shorter[piece])
+            back = np.flatnonzero(~good & (piece < 0))
+            failed[at[back]] = True
+            piece[back] = before[at[back]]
+            at[back] -= self.length[piece[back]]
+            going = at < end
+            at, end, piece = at[going], end[going], piece[going]
+        chosen = np.full(len(letters), -1)
+        at, start = ends[plain], starts[plain]
+        while len(at):
+            piece = before[at]
+            at = at - self.length[piece]
+            chosen[at] = piece
+            going = at > start
+            at, start = at[going], start[going]
+        places = np.flatnonzero(chosen >= 0)
+        ids = self.ids[chosen[places]].tobytes()
+        cuts = (4 * np.searchsorted(places, [*starts, len(letters)])).tolist()
+        return [ids[a:b] if ok else None for a, b, ok in zip(cuts, cuts[1:], plain.tolist())]
+
+    def _longest(self, letters: np.ndarray) -> np.ndarray:
+        """The longest piece from each position on."""
+        found = letters.astype(np.int64)
+        at = np.flatnonzero(letters >= 0)
+        reached, ahead = found[at], at + 1
+        while len(at):
+            step = self.steps.get_indexer(np.where(letters[ahead] < 0, -1, reached * self.letters + letters[ahead]))
+            on = step >= 0
+            at, ahead, reached = at[on], ahead[on] + 1, self.reached[step[on]]
+            found[at] = self.longest[reached]
+        return found
+
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging would leave these pairs, as ``PieceEncoder._fit`` tells for one."""
+        pairs = left * self.size + right
+        slots = (left * 7919 + right) % len(self.asked)
+        known = self.asked[slots]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            known[new] = 2 * pairs[new] + self._undo(left[new], right[new])
+            self.asked[slots[new]] = known[new]
+        return known & 1 == 1
+
+    def _undo(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        fits = np.ones(len(left), bool)
+        at = np.arange(len(left))
+        left_next = right_next = np.full(len(left), self.size)
+        while len(at):
+            joined = self.joined[self.joins.get_indexer(left * self.size + right)]
+            crossed = (joined < left_next) & (joined <= right_next)
+            fits[at[crossed]] = False
+            younger = (left > right) & (left >= self.letters)
+            going = ~crossed & (younger | (right >= self.letters))
+            left_next, right_next = np.where(younger, left, left_next)[going], np.where(younger, right_next, right)[going]
+            left, right = np.where(younger, self.last[left], left)[going], np.where(younger, right, self.first[right])[going]
+            at = at[going]
+        return fits
+
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
@@ -226,7 +386,7 @@ def encode_pieces(docs: DataFrame, model_file: str, ids: bool = True, decoded: b
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                found = [encoder.encode(t or "") for t in part.column(1).to_pylist()]
+                found = encoder.encode_all([t or "" for t in part.column(1).to_pylist()])
                 out = [part.column(0), pa.array([len(x) // 4 for x in found], pa.int64()), pa.array(map(sha, found), pa.string())]
                 if decoded:
                     out.append(pa.array([sha(encoder.decode(x).encode()) for x in found], pa.string()))

@@ -12,10 +12,11 @@ import pytest
 import sentencepiece
 
 from corpus_pipeline import one_of_each, own_lines
+from pitchline.llm import piece_encoding
 from pitchline.llm.decontamination import benchmark_passages
 from pitchline.llm.license_scan import scan_licenses
 from pitchline.llm.near_duplicates import near_duplicates
-from pitchline.llm.piece_encoding import encode_pieces
+from pitchline.llm.piece_encoding import PieceEncoder, encode_pieces
 from pitchline.llm.quality import score_quality, train_quality
 from pitchline.llm.repeated_lines import drop_repeated_lines
 from pitchline.llm.sharding import minimax_cuts, shard_by_size, smallest_capacity
@@ -128,6 +129,23 @@ def test_piece_encoding_equals_the_library(spark):
         assert r.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder = PieceEncoder(file.read())
+    monkeypatch.setattr(piece_encoding, "CACHED_WORDS", 300)
+    monkeypatch.setattr(piece_encoding, "WORDS_AT_ONCE", 70)
+    monkeypatch.setattr(piece_encoding, "CHARACTERS_AT_ONCE", 9000)
+    single, one_by_one = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda text: one_by_one.append(text) or single(text))
+    r = random.Random(4)
+    syllables = ["the", "in", "er", "tion", "ó", "sh", "q", "日", "1", "."]
+    texts = [" ".join("".join(r.choices(syllables, k=r.randint(1, 8))) for _ in range(200)) for _ in range(20)]
+    texts += ["", "  a\nb \n\n c▁d ", "x" * 50 + " 𒀀y"]
+    found = encoder.encode_all(texts)
+    assert found == [np.array(encoder.library.encode(t, add_bos=True, add_eos=True), "<u4").tobytes() for t in texts]
+    assert {t for t in one_by_one if t} == {"▁" + "x" * 50, "▁𒀀y"}
+
+
 @pytest.mark.parametrize("rule", ["first", "last", "most"])
 def test_section_tokens_add_up(spark, rule):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
